@@ -114,10 +114,9 @@ def _non_blank_lines(body: Column) -> Column:
     return F.filter(lines, lambda line: ~line.rlike(r"^\s*$"))
 
 
-def _csv_reader(body: Column, header: str, with_adj_close: bool) -> tuple[Column, Column]:
-    """Accepted flag and records of a CSV body with the given exact header."""
+def _csv_reader(lines: Column, header: str, with_adj_close: bool) -> tuple[Column, Column]:
+    """Accepted flag and records of a CSV body's non-blank lines, given its exact header."""
     n_fields = 7 if with_adj_close else 6
-    lines = _non_blank_lines(body)
     accepted = F.coalesce(F.try_element_at(lines, F.lit(1)) == F.lit(header), F.lit(False))
     rest = F.slice(lines, 2, F.greatest(F.size(lines) - 1, F.lit(0)))
     fields = F.transform(rest, lambda line: F.split(line, ",", -1))
@@ -252,27 +251,28 @@ def _binance_reader(items: Column) -> tuple[Column, Column]:
     return accepted, records
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per landed response with its reader's verdict and records.
+def _reader_columns() -> tuple[list[Column], Column, Column]:
+    """The staging projection, the accepted flag and the record array, as column expressions.
 
-    Columns: the identity (``symbol_raw, provider, page, http_status, fetched_at,
-    body_hash, body_length``), ``symbol`` (normalised), ``status_ok``,
-    ``accepted`` and ``records`` (array of record structs; empty when the
-    response is not readable).
+    They name input columns only, so one set of expressions serves every
+    DataFrame of a session; building them is the costly part of planning, so
+    ``parse_payloads`` keeps them per Spark context.
     """
     body = F.col("body")
     provider = F.col("provider")
     status_ok = F.coalesce((F.col("http_status") == 200) & body.isNotNull(), F.lit(False))
     readable = status_ok & provider.isin(*PROVIDERS)
 
-    # Parse the JSON containers once per body, only for the provider that needs them.
-    staged = payloads.select(
+    # Each container is parsed once per body, only for the provider that needs it.
+    staging = [
         F.col("symbol").alias("symbol_raw"),
         symbols.normalize(F.col("symbol")).alias("symbol"),
-        provider, "page", "http_status", "fetched_at", body,
+        provider, F.col("page"), F.col("http_status"), F.col("fetched_at"),
         F.xxhash64(body).alias("body_hash"),
         F.length(body).alias("body_length"),
         status_ok.alias("status_ok"),
+        readable.alias("_readable"),
+        F.when(readable & provider.isin(STOOQ, YAHOO), _non_blank_lines(body)).alias("_lines"),
         F.when(readable & (provider == CANDLE_API), F.from_json(body, CANDLE_SCHEMA)).alias("_candle"),
         F.when(
             readable & (provider == ALPHAVANTAGE_CRYPTO),
@@ -283,11 +283,11 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             F.from_json(body, f"struct<`{AV_EQUITY_SERIES}`:string>").getField(AV_EQUITY_SERIES),
         ).alias("_av_equity"),
         F.when(readable & (provider == BINANCE), F.from_json(body, "array<string>")).alias("_klines"),
-    )
-
+    ]
+    lines = F.col("_lines")
     readers = {
-        STOOQ: _csv_reader(body, STOOQ_HEADER, with_adj_close=False),
-        YAHOO: _csv_reader(body, YAHOO_HEADER, with_adj_close=True),
+        STOOQ: _csv_reader(lines, STOOQ_HEADER, with_adj_close=False),
+        YAHOO: _csv_reader(lines, YAHOO_HEADER, with_adj_close=True),
         CANDLE_API: _candle_reader(F.col("_candle")),
         ALPHAVANTAGE_CRYPTO: _av_reader(F.col("_av_crypto"), AV_CRYPTO_FIELDS),
         ALPHAVANTAGE_EQUITY: _av_reader(F.col("_av_equity"), AV_EQUITY_FIELDS),
@@ -299,12 +299,50 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
         is_provider = provider == name
         accepted = F.when(is_provider, acc) if accepted is None else accepted.when(is_provider, acc)
         records = F.when(is_provider, recs) if records is None else records.when(is_provider, recs)
+    readable_col = F.col("_readable")
     empty = F.array().cast(f"array<{RECORD_TYPE}>")
-    return staged.select(
-        *IDENTITY, "symbol", "status_ok",
-        F.coalesce(F.when(readable, accepted), F.lit(False)).alias("accepted"),
-        F.coalesce(F.when(readable, records), empty).alias("records"),
-    )
+    accepted_col = F.coalesce(F.when(readable_col, accepted), F.lit(False)).alias("accepted")
+    records_col = F.coalesce(F.when(readable_col, records), empty).alias("records")
+    return staging, accepted_col, records_col
+
+
+_COLUMN_CACHE: dict[int, tuple[list[Column], Column, Column]] = {}
+
+
+def _cached_reader_columns() -> tuple[list[Column], Column, Column]:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    key = id(sc)
+    if key not in _COLUMN_CACHE:
+        _COLUMN_CACHE.clear()
+        _COLUMN_CACHE[key] = _reader_columns()
+    return _COLUMN_CACHE[key]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input of fewer partitions than cores (one small file) over all cores.
+
+    Large inputs already scan as many partitions and pass through untouched,
+    so their bodies are never shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def parse_payloads(payloads: DataFrame) -> DataFrame:
+    """One row per landed response with its reader's verdict and records.
+
+    Columns: the identity (``symbol_raw, provider, page, http_status, fetched_at,
+    body_hash, body_length``), ``symbol`` (normalised), ``status_ok``,
+    ``accepted`` and ``records`` (array of record structs; empty when the
+    response is not readable).
+    """
+    staging, accepted, records = _cached_reader_columns()
+    staged = spread(payloads).select(*staging)
+    return staged.select(*IDENTITY, "symbol", "status_ok", accepted, records)
 
 
 # DDL type of one record struct.
