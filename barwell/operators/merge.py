@@ -41,7 +41,7 @@ def upsert(target: DataFrame, batch: DataFrame, date_col: str) -> DataFrame:
     kept = (
         target.withColumn("_key", symbols.normalize(F.col("symbol")))
         .join(keys, ["_key", date_col], "left_anti")
-        .drop("_key")
+        .select(*target.columns)
     )
     return kept.unionByName(batch.select(*target.columns))
 
