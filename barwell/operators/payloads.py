@@ -63,12 +63,13 @@ def drop_malformed_bars(parsed: DataFrame) -> DataFrame:
 
 def distinct_records(parsed: DataFrame) -> DataFrame:
     """Records of distinct responses: repeats of a response count once."""
-    return feeds.explode_records(parsed).dropDuplicates([*feeds.IDENTITY, "position"])
+    records = feeds.explode_records(parsed).where(F.col("position").isNotNull())
+    return records.dropDuplicates([*feeds.IDENTITY, "position"])
 
 
 def bad_record_quarantine(parsed: DataFrame) -> DataFrame:
     """Every record a feed reader drops, by its 1-based place in its response."""
-    rejected = feeds.explode_records(parsed).where(~F.col("kept"))
+    rejected = feeds.explode_records(parsed).where(F.col("position").isNotNull() & ~F.col("kept"))
     return rejected.dropDuplicates([*feeds.IDENTITY, "position"]).select(
         "symbol", "provider", "page", "fetched_at", "position", "date_text"
     )
@@ -88,7 +89,7 @@ def volume_texts(parsed: DataFrame) -> DataFrame:
     """Distinct Volume texts of well-shaped CSV lines and the whole numbers they give."""
     return (
         feeds.explode_records(parsed)
-        .where(F.col("provider").isin(feeds.STOOQ, feeds.YAHOO) & F.col("shape_ok"))
+        .where(F.col("provider").isin(feeds.STOOQ, feeds.YAHOO) & F.coalesce(F.col("shape_ok"), F.lit(False)))
         .select("volume_text")
         .dropDuplicates()
         .select("volume_text", numbers.to_volume(F.col("volume_text")).alias("volume"))
@@ -98,7 +99,8 @@ def volume_texts(parsed: DataFrame) -> DataFrame:
 def field_defaults(parsed: DataFrame) -> DataFrame:
     """Per Alpha Vantage day entry: expected fields absent and whether the entry survives."""
     entries = distinct_records(parsed).where(
-        F.col("provider").isin(feeds.ALPHAVANTAGE_CRYPTO, feeds.ALPHAVANTAGE_EQUITY) & F.col("entry_ok")
+        F.col("provider").isin(feeds.ALPHAVANTAGE_CRYPTO, feeds.ALPHAVANTAGE_EQUITY)
+        & F.coalesce(F.col("entry_ok"), F.lit(False))
     )
     return entries.select(
         "symbol", "provider", "fetched_at", "page", "date", "absent_fields",

@@ -108,6 +108,27 @@ def failing_symbols(batch: DataFrame) -> DataFrame:
     return keys.unionByName(too_large).groupBy("symbol").agg(F.min("error").alias("error"))
 
 
+def of_symbols(df: DataFrame, touched: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose normalised symbol is in ``touched``; symbols stay as stored."""
+    return (
+        df.withColumn("_key", symbols.normalize(F.col("symbol")))
+        .join(touched.select(F.col("symbol").alias("_key")), "_key", "left_semi")
+        .drop("_key")
+    )
+
+
+def changed_keys(prices: DataFrame, batch_keys: DataFrame, stored: DataFrame) -> DataFrame:
+    """Keys whose predictions must be recomputed: the batch's, and stored prices lacking one.
+
+    Only key columns of the whole tables are compared; the windows then run
+    over the symbols these keys name, not over every stored symbol.
+    """
+    price_keys = prices.where(F.col("date").isNotNull()).select(
+        symbols.normalize(F.col("symbol")).alias("symbol"), "date"
+    ).distinct()
+    return merge.changed_rows(price_keys, batch_keys, stored)
+
+
 def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunConfig,
                         work_dir: str) -> DataFrame:
     """Recompute and merge the predictions a price merge affects; returns the rows written."""
@@ -116,15 +137,15 @@ def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg
             signals.price_series(batch), cfg.fast, cfg.slow, cfg.run_ts
         )
     else:
-        series = signals.price_series(store.prices.read())
+        prices = store.prices.read()
         stored = store.predictions.read()
-        keys = batch.select("symbol", "date")
-        changed = merge.changed_rows(series, keys, stored)
+        changed = changed_keys(prices, batch.select("symbol", "date"), stored)
+        touched = changed.select("symbol").distinct()
+        series = signals.price_series(of_symbols(prices, touched))
         affected = merge.affected_rows(series, changed, cfg.reach)
-        touched = affected.select("symbol").distinct()
-        fresh = signals.ma_predictions(
-            series.join(touched, "symbol", "left_semi"), cfg.fast, cfg.slow, cfg.run_ts
-        ).join(affected, ["symbol", "as_of"], "left_semi")
+        fresh = signals.ma_predictions(series, cfg.fast, cfg.slow, cfg.run_ts).join(
+            affected, ["symbol", "as_of"], "left_semi"
+        )
     frozen = stage(spark, fresh, f"{work_dir}/predictions-batch", schemas.PREDICTIONS)
     store.predictions.merge(frozen, f"{work_dir}/predictions-staging")
     return frozen
@@ -243,7 +264,7 @@ def backfill_run(spark: SparkSession, store: Store, payloads: DataFrame, request
     reported as errors and never run.
     """
     store.ensure()
-    combined = combined_bars(payloads)
+    combined = stage(spark, combined_bars(payloads), f"{work_dir}/combined", schemas.BARS)
     report = stage(
         spark, backfill_report(combined, requests, settings, cfg), f"{work_dir}/report",
         "request_id bigint, symbol string, status string, prices bigint, predictions bigint, message string",
@@ -260,21 +281,21 @@ def recompute_all_predictions(spark: SparkSession, store: Store, cfg: RunConfig)
     return store.predictions.read()
 
 
-def missing_prediction_rows(series: DataFrame, stored: DataFrame, cfg: RunConfig) -> DataFrame:
-    """Predictions for series rows lacking a stored one, with the rows around them they affect."""
-    empty = series.select("symbol", "date").limit(0)
-    changed = merge.changed_rows(series, empty, stored)
+def missing_prediction_rows(prices: DataFrame, stored: DataFrame, cfg: RunConfig) -> DataFrame:
+    """Predictions for stored prices lacking one, with the rows around them they affect."""
+    no_batch = prices.select(symbols.normalize(F.col("symbol")).alias("symbol"), "date").limit(0)
+    changed = changed_keys(prices, no_batch, stored)
+    touched = changed.select("symbol").distinct()
+    series = signals.price_series(of_symbols(prices, touched))
     affected = merge.affected_rows(series, changed, cfg.reach)
-    touched = affected.select("symbol").distinct()
-    return signals.ma_predictions(
-        series.join(touched, "symbol", "left_semi"), cfg.fast, cfg.slow, cfg.run_ts
-    ).join(affected, ["symbol", "as_of"], "left_semi")
+    return signals.ma_predictions(series, cfg.fast, cfg.slow, cfg.run_ts).join(
+        affected, ["symbol", "as_of"], "left_semi"
+    )
 
 
 def recover_missing_predictions(spark: SparkSession, store: Store, cfg: RunConfig, work_dir: str) -> DataFrame:
     """Fill in predictions for stored prices that have none; returns the rows merged."""
-    series = signals.price_series(store.prices.read())
-    rows = missing_prediction_rows(series, store.predictions.read(), cfg)
+    rows = missing_prediction_rows(store.prices.read(), store.predictions.read(), cfg)
     frozen = stage(spark, rows, f"{work_dir}/recovered", schemas.PREDICTIONS)
     store.predictions.merge(frozen, f"{work_dir}/predictions-staging")
     return frozen

@@ -89,8 +89,15 @@ class Table:
     def add_year(self, df: DataFrame) -> DataFrame:
         return df.select(*self.columns).withColumn(YEAR, F.year(F.col(self.spec.date_col)).cast("int"))
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Replace the whole table with ``df``, staged first so ``df`` may read this table."""
+    def overwrite(self, df: DataFrame, staged: bool = True) -> None:
+        """Replace the whole table with ``df``.
+
+        ``df`` is staged first so it may read this very table; with
+        ``staged=False`` (for rows from elsewhere) it is written directly.
+        """
+        if not staged:
+            self.add_year(df).write.mode("overwrite").partitionBy(YEAR).parquet(self.path)
+            return
         staging = f"{self.path}-staging-{uuid.uuid4().hex}"
         self.add_year(df).write.mode("overwrite").partitionBy(YEAR).parquet(staging)
         staged = self.spark.read.schema(with_year(self.spec.schema)).parquet(staging)
@@ -117,19 +124,35 @@ class Table:
         rows = df.select(F.year(F.col(self.spec.date_col)).alias("y")).distinct().collect()
         return sorted(r["y"] for r in rows if r["y"] is not None)
 
+    def profile(self, batch: DataFrame) -> tuple[int, list[int], int]:
+        """Row count, distinct years and number of null or repeated keys of a batch, in one pass."""
+        keyed = batch.select(
+            symbols.normalize(F.col("symbol")).alias("_k"), F.col(self.spec.date_col).alias("_d")
+        )
+        per_key = keyed.groupBy("_k", "_d").agg(F.count(F.lit(1)).alias("_n"))
+        row = per_key.agg(
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"),
+            F.collect_set(F.year("_d")).alias("years"),
+            F.count_if(F.col("_k").isNull() | F.col("_d").isNull() | (F.col("_n") > 1)).alias("bad"),
+        ).first()
+        return int(row["rows"]), sorted(row["years"]), int(row["bad"])
+
     def merge(self, batch: DataFrame, staging: str) -> int:
         """Upsert a frozen batch by (normalised symbol, date); returns the batch row count.
 
-        Refuses null or repeated batch keys. Rewrites only the touched years.
+        Refuses null or repeated batch keys. Rewrites only the touched years,
+        and removes its staging folder once the swap is done.
         """
-        merge.check_batch(batch, self.spec.date_col)
-        years = self.years_of(batch)
+        rows, years, bad = self.profile(batch)
+        if bad:
+            merge.check_batch(batch, self.spec.date_col)
         if not years:
-            return 0
+            return rows
         current = self.read(years)
         merged = merge.upsert(current, batch.select(*self.columns), self.spec.date_col)
         self.write_years(merged, staging)
-        return batch.count()
+        remove_own(self.spark, staging)
+        return rows
 
     def replace_rows(self, keys: DataFrame, rows: DataFrame, staging: str) -> None:
         """Remove stored rows at ``keys`` (symbol, date column) and add ``rows``, in touched years."""
@@ -140,8 +163,9 @@ class Table:
             return
         current = self.read(years).withColumn("_key", symbols.normalize(F.col("symbol")))
         drop = keys.select(symbols.normalize(F.col("symbol")).alias("_key"), date_col).distinct()
-        kept = current.join(drop, ["_key", date_col], "left_anti").drop("_key")
+        kept = current.join(drop, ["_key", date_col], "left_anti").select(*self.columns)
         self.write_years(kept.unionByName(rows.select(*self.columns)), staging)
+        remove_own(self.spark, staging)
 
 
 class Store:
@@ -158,11 +182,11 @@ class Store:
         self.predictions.ensure()
 
     def import_tables(self, prices: DataFrame | None, predictions: DataFrame | None) -> None:
-        """Load existing tables into the store layout, rows unchanged."""
+        """Load existing tables (stored elsewhere) into the store layout, rows unchanged."""
         if prices is not None:
-            self.prices.overwrite(prices)
+            self.prices.overwrite(prices, staged=False)
         if predictions is not None:
-            self.predictions.overwrite(predictions)
+            self.predictions.overwrite(predictions, staged=False)
         self.ensure()
 
 

@@ -354,9 +354,15 @@ RECORD_TYPE = (
 
 
 def explode_records(parsed: DataFrame) -> DataFrame:
-    """One row per record of every readable response, with its response's identity."""
+    """One row per record of every readable response, with its response's identity.
+
+    Responses without records give one row of null record fields, which every
+    consumer filters out. The outer form keeps the optimizer from inferring a
+    ``size(records) > 0`` filter, which would copy the whole reader expression
+    below the projection and parse every body twice.
+    """
     return parsed.select(
-        *IDENTITY, "symbol", "accepted", F.explode("records").alias("r")
+        *IDENTITY, "symbol", "accepted", F.explode_outer("records").alias("r")
     ).select(*IDENTITY, "symbol", "accepted", "r.*")
 
 
@@ -364,7 +370,7 @@ def bar_rows(parsed: DataFrame) -> DataFrame:
     """Kept records as bars, with identity columns kept for repeat removal."""
     return (
         explode_records(parsed)
-        .where(F.col("kept"))
+        .where(F.coalesce(F.col("kept"), F.lit(False)))
         .select(
             *IDENTITY, "symbol", "position", "date", "open", "high", "low", "close",
             "adj_close", "volume", "adj_source",

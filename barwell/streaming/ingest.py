@@ -44,15 +44,6 @@ def payload_stream(spark: SparkSession, source: str, files_per_trigger: int | No
     return reader.parquet(source)
 
 
-def _of_symbols(df: DataFrame, touched: DataFrame) -> DataFrame:
-    """Rows of ``df`` whose normalised symbol is in ``touched``; symbols stay as stored."""
-    return (
-        df.withColumn("_key", symbols.normalize(F.col("symbol")))
-        .join(touched.select(F.col("symbol").alias("_key")), "_key", "left_semi")
-        .drop("_key")
-    )
-
-
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
     """Write one micro-batch's rows under its own partition; a replay replaces it."""
     (
@@ -128,8 +119,8 @@ class PriceIngest:
         batch = merge.conform_prices(chosen.withColumn("_as_of", as_of), F.col("_as_of"))
         frozen = stage(self.spark, batch, f"{self.work_dir}/batches/{batch_id}/prices", schemas.PRICES)
         merge.check_batch(frozen, "date")
-        rebuilt = merge.upsert(_of_symbols(self.base.prices.read(), touched), frozen, "date")
-        current = _of_symbols(self.store.prices.read(), touched)
+        rebuilt = merge.upsert(runs.of_symbols(self.base.prices.read(), touched), frozen, "date")
+        current = runs.of_symbols(self.store.prices.read(), touched)
         self.store.prices.replace_rows(
             current.select("symbol", "date"), rebuilt, f"{self.work_dir}/batches/{batch_id}/prices-staging"
         )
@@ -137,7 +128,7 @@ class PriceIngest:
 
     def write_predictions(self, touched: DataFrame, frozen: DataFrame, batch_id: int) -> None:
         """Rebuild touched symbols' predictions from base predictions under the incremental rule."""
-        series = signals.price_series(self.store.prices.read()).join(touched, "symbol", "left_semi")
+        series = signals.price_series(runs.of_symbols(self.store.prices.read(), touched))
         base_predictions = self.base.predictions.read()
         changed = merge.changed_rows(series, frozen.select("symbol", "date"), base_predictions)
         affected = merge.affected_rows(series, changed, self.cfg.reach)
@@ -145,14 +136,14 @@ class PriceIngest:
             affected, ["symbol", "as_of"], "left_semi"
         )
         kept = (
-            _of_symbols(base_predictions, touched)
+            runs.of_symbols(base_predictions, touched)
             .withColumn("_key", symbols.normalize(F.col("symbol")))
             .join(affected.withColumnRenamed("symbol", "_key"), ["_key", "as_of"], "left_anti")
             .drop("_key")
         )
         rows = stage(self.spark, kept.unionByName(fresh), f"{self.work_dir}/batches/{batch_id}/predictions",
                      schemas.PREDICTIONS)
-        current = _of_symbols(self.store.predictions.read(), touched)
+        current = runs.of_symbols(self.store.predictions.read(), touched)
         self.store.predictions.replace_rows(
             current.select("symbol", "as_of"), rows, f"{self.work_dir}/batches/{batch_id}/predictions-staging"
         )
