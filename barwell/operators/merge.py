@@ -97,3 +97,33 @@ def affected_rows(series: DataFrame, changed: DataFrame, reach: int) -> DataFram
     return marked.where(
         F.col("_lo").isNotNull() & F.col("_seq").between(F.col("_lo") - 1, F.col("_hi") + int(reach) - 1)
     ).select("symbol", F.col("date").alias("as_of"))
+
+
+def predictions_around(series: DataFrame, changed: DataFrame, fast: int, slow: int,
+                       run_ts) -> DataFrame:
+    """Fresh predictions for the rows a change affects, in one pass over the series.
+
+    The change flags join the series on its key, and the signal windows and
+    the per-symbol span of changes share one partitioning by symbol, so the
+    series is shuffled once. Rows run from one before the first changed row
+    to ``max(fast, slow) - 1`` after the last, as in ``affected_rows``.
+    """
+    from barwell.functions import lineage
+    from barwell.operators import signals
+
+    reach = max(int(fast), int(slow))
+    flagged = series.join(
+        changed.select("symbol", "date").distinct().withColumn("_changed", F.lit(True)), ["symbol", "date"], "left"
+    )
+    scored = signals.with_signals(flagged, fast, slow)
+    whole = Window.partitionBy("symbol")
+    lo = F.min(F.when(F.col("_changed"), F.col("seq"))).over(whole)
+    hi = F.max(F.when(F.col("_changed"), F.col("seq"))).over(whole)
+    spanned = scored.withColumn("_lo", lo).withColumn("_hi", hi).where(
+        F.col("_lo").isNotNull() & F.col("seq").between(F.col("_lo") - 1, F.col("_hi") + reach - 1)
+    )
+    return signals.conform_predictions(
+        spanned.withColumnRenamed("date", "as_of")
+        .withColumn("model_version", lineage.model_version(int(fast), int(slow)))
+        .withColumn("load_ts", lineage.run_stamp(run_ts))
+    )

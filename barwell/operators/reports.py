@@ -113,17 +113,25 @@ def price_signal_view(series: DataFrame, fast: int = 20, slow: int = 50) -> Data
 
 
 def watchlist_signals(watchlists: DataFrame, series: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Signals of every valid watchlist's symbols under the list's own window lengths."""
+    """Signals of every valid watchlist's symbols under the list's own window lengths.
+
+    The windows run once per distinct (symbol, fast, slow), however many lists
+    share those settings; only the final join fans rows out to the lists.
+    """
     valid = lineage.where(F.col("valid")).select("list_id", "fast", "slow", "model_version")
     members = watchlists.where(F.col("symbols").isNotNull()).select(
         "list_id", F.explode(symbols.symbol_items(F.col("symbols"))).alias("symbol")
     ).join(valid, "list_id")
-    targets = members.select(F.col("list_id").alias("target"), "symbol", "fast", "slow")
-    scored = signals.signals_for_lengths(series, targets)
-    versions = valid.select(F.col("list_id").alias("target"), "model_version")
-    return scored.join(versions, "target").select(
-        F.col("target").alias("list_id"), "symbol", "as_of", "fast_ma", "slow_ma", "signal",
-        "next_day_signal", "model_version",
+    settings = members.select("symbol", "fast", "slow").distinct()
+    targets = settings.select(
+        F.struct("fast", "slow").alias("target"), "symbol", "fast", "slow"
+    )
+    scored = signals.signals_for_lengths(series, targets).select(
+        "symbol", F.col("target.fast").alias("fast"), F.col("target.slow").alias("slow"),
+        "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal",
+    )
+    return members.join(scored, ["symbol", "fast", "slow"]).select(
+        "list_id", "symbol", "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal", "model_version",
     )
 
 

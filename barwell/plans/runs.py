@@ -142,10 +142,7 @@ def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg
         changed = changed_keys(prices, batch.select("symbol", "date"), stored)
         touched = changed.select("symbol").distinct()
         series = signals.price_series(of_symbols(prices, touched))
-        affected = merge.affected_rows(series, changed, cfg.reach)
-        fresh = signals.ma_predictions(series, cfg.fast, cfg.slow, cfg.run_ts).join(
-            affected, ["symbol", "as_of"], "left_semi"
-        )
+        fresh = merge.predictions_around(series, changed, cfg.fast, cfg.slow, cfg.run_ts)
     frozen = stage(spark, fresh, f"{work_dir}/predictions-batch", schemas.PREDICTIONS)
     store.predictions.merge(frozen, f"{work_dir}/predictions-staging")
     return frozen
@@ -287,10 +284,7 @@ def missing_prediction_rows(prices: DataFrame, stored: DataFrame, cfg: RunConfig
     changed = changed_keys(prices, no_batch, stored)
     touched = changed.select("symbol").distinct()
     series = signals.price_series(of_symbols(prices, touched))
-    affected = merge.affected_rows(series, changed, cfg.reach)
-    return signals.ma_predictions(series, cfg.fast, cfg.slow, cfg.run_ts).join(
-        affected, ["symbol", "as_of"], "left_semi"
-    )
+    return merge.predictions_around(series, changed, cfg.fast, cfg.slow, cfg.run_ts)
 
 
 def recover_missing_predictions(spark: SparkSession, store: Store, cfg: RunConfig, work_dir: str) -> DataFrame:

@@ -128,13 +128,17 @@ class PriceIngest:
 
     def write_predictions(self, touched: DataFrame, frozen: DataFrame, batch_id: int) -> None:
         """Rebuild touched symbols' predictions from base predictions under the incremental rule."""
-        series = signals.price_series(runs.of_symbols(self.store.prices.read(), touched))
+        series = stage(
+            self.spark, signals.price_series(runs.of_symbols(self.store.prices.read(), touched)),
+            f"{self.work_dir}/batches/{batch_id}/series", schemas.PRICES,
+        )
         base_predictions = self.base.predictions.read()
         changed = merge.changed_rows(series, frozen.select("symbol", "date"), base_predictions)
-        affected = merge.affected_rows(series, changed, self.cfg.reach)
-        fresh = signals.ma_predictions(series, self.cfg.fast, self.cfg.slow, self.cfg.run_ts).join(
-            affected, ["symbol", "as_of"], "left_semi"
+        fresh = stage(
+            self.spark, merge.predictions_around(series, changed, self.cfg.fast, self.cfg.slow, self.cfg.run_ts),
+            f"{self.work_dir}/batches/{batch_id}/fresh", schemas.PREDICTIONS,
         )
+        affected = fresh.select("symbol", "as_of")
         kept = (
             runs.of_symbols(base_predictions, touched)
             .withColumn("_key", symbols.normalize(F.col("symbol")))
