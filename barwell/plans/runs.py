@@ -39,6 +39,11 @@ class RunConfig:
     slow: int = lineage.DEFAULT_SLOW
     crypto: tuple[str, ...] = field(default=symbols.CRYPTO_SYMBOLS)
     scope: str = "history"
+    # Optional lower bound on ``fetched_at`` of the responses a run reads. Where
+    # responses are known never to carry bars dated after their landing day,
+    # the bound pushes into the payload scan and keeps a daily run from
+    # re-reading all history; None reads every landed response.
+    fetched_since: dt.datetime | None = None
 
     @property
     def reach(self) -> int:
@@ -55,8 +60,11 @@ class RunResult:
     store: Store
 
 
-def combined_bars(payloads: DataFrame) -> DataFrame:
-    """One bar per (symbol, provider, date) from every landed response."""
+def combined_bars(payloads: DataFrame, cfg: RunConfig | None = None) -> DataFrame:
+    """One bar per (symbol, provider, date) from every landed response (or those since
+    ``cfg.fetched_since``)."""
+    if cfg is not None and cfg.fetched_since is not None:
+        payloads = payloads.where(F.col("fetched_at") >= F.lit(lineage.utc_datetime(cfg.fetched_since)))
     return pages.combine_pages(feeds.parse_payloads(payloads))
 
 
@@ -182,7 +190,7 @@ def incremental_run(spark: SparkSession, store: Store, payloads: DataFrame, watc
     store.ensure()
     universe = planning.symbol_universe(watchlists)
     prices = store.prices.read()
-    combined = combined if combined is not None else combined_bars(payloads)
+    combined = combined if combined is not None else combined_bars(payloads, cfg)
     batch = run_batch(combined, watchlists, settings, prices, cfg)
     return merge_batch(spark, store, batch, cfg, work_dir, universe)
 
