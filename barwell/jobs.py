@@ -350,10 +350,12 @@ def staged_load(spark: SparkSession, root: str) -> DataFrame:
 
 
 def per_symbol_export(spark: SparkSession, root: str) -> DataFrame:
-    """Stored prices exported to one folder per slug; colliding slugs are refused."""
+    """Stored prices exported to one folder per slug; colliding slugs are refused and reported."""
     run_dir = session.new_run_dir(spark, "per_symbol_export")
     out = f"{run_dir}/export"
-    exported = reports.export_rows(tables.price_bars(spark, root))
+    prices = tables.price_bars(spark, root)
+    reports.slug_collisions([prices]).write.mode("errorifexists").parquet(f"{run_dir}/refused_slugs")
+    exported = reports.export_rows(prices)
     exported.write.mode("errorifexists").partitionBy("slug").parquet(out)
     schema = ", ".join(
         [f"{f.name} {f.dataType.simpleString()}" for f in schemas.PRICES.fields] + ["slug string"]
@@ -362,12 +364,15 @@ def per_symbol_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_prices(spark: SparkSession, root: str) -> DataFrame:
-    """The stored price table after merging the run's chosen bars."""
+    """The stored price table after merging the run's chosen bars; batch rows per symbol are reported."""
     run_dir = session.new_run_dir(spark, "upsert_prices")
     st = _store(spark, run_dir, root, with_predictions=False)
     batch = merge.conform_prices(_batch(spark, root), CONFIG.stamp())
     frozen = storage.stage(spark, batch, f"{run_dir}/batch", schemas.PRICES)
     st.prices.merge(frozen, f"{run_dir}/prices-staging")
+    frozen.groupBy("symbol").agg(F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(
+        f"{run_dir}/batch_rows"
+    )
     return st.prices.read()
 
 
