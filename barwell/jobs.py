@@ -145,6 +145,11 @@ def payload_status_report(spark: SparkSession, root: str) -> DataFrame:
     return landing.payload_status_report(_parsed(spark, root))
 
 
+def provider_health(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly usability of each provider's responses."""
+    return landing.provider_health(_parsed(spark, root))
+
+
 def provider_price_disagreement(spark: SparkSession, root: str) -> DataFrame:
     """Close spreads where several providers quote a symbol on a day."""
     return reports.provider_price_disagreement(_combined(spark, root))

@@ -126,3 +126,21 @@ def status_counts(rows: DataFrame) -> DataFrame:
         n("no_series").alias("no_series"),
         n("no_bars").alias("no_bars"),
     )
+
+
+def provider_health(parsed: DataFrame) -> DataFrame:
+    """Per provider and UTC landing month: responses, usable share and bars per usable response.
+
+    Helps choose the provider order: a provider whose responses are often
+    unusable, or thin when usable, should not be tried first.
+    """
+    rows = classified(parsed).withColumn(
+        "month", F.trunc(dates.utc_date(F.col("fetched_at")), "month")
+    )
+    usable = F.col("reason") == "ok"
+    return rows.groupBy("provider", "month").agg(
+        F.count(F.lit(1)).cast("bigint").alias("responses"),
+        F.count_if(usable).cast("bigint").alias("usable"),
+        (F.count_if(usable) / F.count(F.lit(1))).alias("usable_share"),
+        F.avg(F.when(usable, F.col("kept"))).alias("bars_per_usable"),
+    )

@@ -167,3 +167,21 @@ def test_combine_pages(spark, landed):
     columns, actual = spark_rows(got)
     actual = [row for row in actual if (row[0], row[1], row[4]) not in {(k[0], k[1], k[2].isoformat()) for k in ambiguous}]
     assert_same_rows(actual, _frame(expected, BAR_COLS))
+
+
+def test_provider_health(spark, landed):
+    root, _, distinct = landed
+    groups = {}
+    for p in distinct:
+        ts = p["fetched_at"].tz_convert("UTC") if p["fetched_at"].tzinfo else p["fetched_at"]
+        key = (p["provider"], ts.date().replace(day=1))
+        g = groups.setdefault(key, [0, 0, []])
+        g[0] += 1
+        if _reason(p) == "ok":
+            g[1] += 1
+            g[2].append(sum(r.kept for r in p["records"]))
+    expected = [(k[0], k[1], g[0], g[1], g[1] / g[0], (sum(g[2]) / len(g[2])) if g[2] else None)
+                for k, g in groups.items()]
+    cols = ["provider", "month", "responses", "usable", "usable_share", "bars_per_usable"]
+    columns, actual = spark_rows(jobs.provider_health(spark, root).select(*cols))
+    assert_same_rows(actual, _frame(expected, cols))
