@@ -333,7 +333,7 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per landed response with its reader's verdict and records.
+    """One row per landed response with its reader's decision and records.
 
     Columns: the identity (``symbol_raw, provider, page, http_status, fetched_at,
     body_hash, body_length``), ``symbol`` (normalised), ``status_ok``,
