@@ -139,8 +139,8 @@ def test_field_defaults(spark, landed):
     assert_same_rows(actual, _frame(expected, cols))
 
 
-def test_combine_pages(spark, landed):
-    root, parsed, _ = landed
+def brute_combined(parsed):
+    """Latest bar per (symbol, provider, date), as (bar, adj_source), and the keys whose winner is a tie."""
     failed = {}
     for p in parsed:
         if p["status"] != 200:
@@ -156,17 +156,76 @@ def test_combine_pages(spark, landed):
                 continue
             key = (_norm(p["symbol"]), p["provider"], r.date)
             rank = (p["fetched_at"], p["page"], r.position)
-            bar = _bar(p, r)
+            bar = (_bar(p, r), r.adj_source)
             if key not in best or rank > best[key]:
                 best[key], values[key] = rank, {bar}
             elif rank == best[key]:
                 values[key].add(bar)
     ambiguous = {k for k, v in values.items() if len(v) > 1}
-    expected = [next(iter(v)) for k, v in values.items() if k not in ambiguous]
-    got = jobs.combine_pages(spark, root)
-    columns, actual = spark_rows(got)
-    actual = [row for row in actual if (row[0], row[1], row[4]) not in {(k[0], k[1], k[2].isoformat()) for k in ambiguous}]
-    assert_same_rows(actual, _frame(expected, BAR_COLS))
+    return {k: next(iter(v)) for k, v in values.items() if k not in ambiguous}, ambiguous
+
+
+def _without(rows, ambiguous, at=(0, 1, 4)):
+    keys = {(k[0], k[1], k[2].isoformat()) for k in ambiguous}
+    return [row for row in rows if tuple(row[i] for i in at) not in keys]
+
+
+def test_combine_pages(spark, landed):
+    root, parsed, _ = landed
+    combined, ambiguous = brute_combined(parsed)
+    columns, actual = spark_rows(jobs.combine_pages(spark, root))
+    assert_same_rows(_without(actual, ambiguous), _frame([bar for bar, _ in combined.values()], BAR_COLS))
+
+
+def test_adj_close_fallback(spark, landed):
+    root, parsed, _ = landed
+    combined, ambiguous = brute_combined(parsed)
+    expected = [(b[0], b[1], b[4], b[8], b[9], src) for b, src in combined.values()]
+    cols = ["symbol", "provider", "date", "close", "adj_close", "adj_source"]
+    columns, actual = spark_rows(jobs.adj_close_fallback(spark, root).select(*cols))
+    assert_same_rows(_without(actual, ambiguous, at=(0, 1, 2)), _frame(expected, cols))
+
+
+def test_provider_coverage(spark, landed):
+    root, parsed, _ = landed
+    combined, ambiguous = brute_combined(parsed)
+    groups = {}
+    for (symbol, provider, date), (bar, _) in combined.items():
+        g = groups.setdefault((symbol, provider), [0, date, date, bar[3]])
+        g[0] += 1
+        g[1], g[2], g[3] = min(g[1], date), max(g[2], date), max(g[3], bar[3])
+    for symbol, provider, date in ambiguous:
+        g = groups.setdefault((symbol, provider), [0, date, date, None])
+    expected = [(k[0], k[1], g[0], g[1], g[2], g[3]) for k, g in groups.items()]
+    cols = ["symbol", "provider", "bars", "first_date", "last_date", "last_fetched_at"]
+    columns, actual = spark_rows(jobs.provider_coverage(spark, root).select(*cols))
+    if ambiguous:
+        touched = {(k[0], k[1]) for k in ambiguous}
+        actual = [r for r in actual if (r[0], r[1]) not in touched]
+        expected = [r for r in expected if (r[0], r[1]) not in touched]
+    assert_same_rows(actual, _frame(expected, cols))
+
+
+def test_provider_price_disagreement(spark, landed):
+    root, parsed, _ = landed
+    combined, ambiguous = brute_combined(parsed)
+    groups = {}
+    for (symbol, provider, date), (bar, _) in combined.items():
+        close = bar[8]
+        if close is None or (isinstance(close, float) and math.isnan(close)):
+            continue
+        groups.setdefault((symbol, date), []).append(close)
+    expected = []
+    for (symbol, date), closes in groups.items():
+        if len(closes) >= 2:
+            lo, hi = min(closes), max(closes)
+            expected.append((symbol, date, len(closes), lo, hi, (hi - lo) / lo if lo > 0 else None))
+    cols = ["symbol", "date", "providers", "min_close", "max_close", "spread"]
+    columns, actual = spark_rows(jobs.provider_price_disagreement(spark, root).select(*cols))
+    touched = {(k[0], k[2].isoformat()) for k in ambiguous}
+    actual = [r for r in actual if (r[0], r[1]) not in touched]
+    expected = [r for r in _frame(expected, cols) if (r[0], r[1]) not in touched]
+    assert_same_rows(actual, expected)
 
 
 def test_provider_health(spark, landed):
@@ -185,3 +244,53 @@ def test_provider_health(spark, landed):
     cols = ["provider", "month", "responses", "usable", "usable_share", "bars_per_usable"]
     columns, actual = spark_rows(jobs.provider_health(spark, root).select(*cols))
     assert_same_rows(actual, _frame(expected, cols))
+
+
+def _plan(root):
+    import datetime as dt
+
+    lists = pd.read_parquet(f"{root}/watchlists.parquet")
+    universe = set()
+    for text in lists["symbols"]:
+        if isinstance(text, str):
+            universe |= {item.strip().upper() for item in text.split(",") if item.strip()}
+    prices = pd.read_parquet(f"{root}/price_bars.parquet")
+    last = {}
+    for symbol, date in zip(prices["symbol"], prices["date"]):
+        if date is None or (isinstance(date, float) and math.isnan(date)):
+            continue
+        key = _norm(symbol)
+        d = pd.Timestamp(date).date()
+        last[key] = max(last.get(key, d), d)
+    today = dt.date(2025, 6, 30)
+    plan = {}
+    for symbol in universe:
+        crypto = symbol == "BTC-USD"
+        start = last[symbol] + dt.timedelta(days=1) if symbol in last else (
+            dt.date(2017, 1, 1) if crypto else dt.date(2015, 1, 1))
+        plan[symbol] = ("crypto" if crypto else "equity", start, today)
+    return plan
+
+
+def test_date_range_filter_and_provider_fallback(spark, landed):
+    root, parsed, _ = landed
+    combined, ambiguous = brute_combined(parsed)
+    plan = _plan(root)
+    ranged = {k: v for k, v in combined.items()
+              if k[0] in plan and plan[k[0]][1] <= plan[k[0]][2] and plan[k[0]][1] <= k[2] <= plan[k[0]][2]}
+    settings = pd.read_parquet(f"{root}/provider_settings.parquet")
+    priority = {(r.asset_class, r.provider): int(r.priority) for r in settings.itertuples() if r.enabled}
+    winners = {}
+    for (symbol, provider, _), _bar in ranged.items():
+        p = priority.get((plan[symbol][0], provider))
+        if p is not None and (symbol not in winners or p < winners[symbol][0]):
+            winners[symbol] = (p, provider)
+    chosen = [bar for (symbol, provider, _), (bar, _) in ranged.items()
+              if symbol in winners and winners[symbol][1] == provider]
+    touched = {k[0] for k in ambiguous}
+    columns, actual = spark_rows(jobs.date_range_filter(spark, root))
+    assert_same_rows([r for r in actual if r[0] not in touched],
+                     [r for r in _frame([b for b, _ in ranged.values()], BAR_COLS) if r[0] not in touched])
+    columns, actual = spark_rows(jobs.provider_fallback(spark, root))
+    assert_same_rows([r for r in actual if r[0] not in touched],
+                     [r for r in _frame(chosen, BAR_COLS) if r[0] not in touched])
