@@ -478,12 +478,11 @@ def late_bar_correction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_catch_up(spark: SparkSession, root: str, days: int = 3) -> DataFrame:
-    """Per-day summaries of the last ``days`` scheduled runs replayed in order."""
+def daily_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Per-day summaries of the daily runs missed since stored prices were last written."""
     run_dir = session.new_run_dir(spark, "daily_catch_up")
     st = _store(spark, run_dir, root)
-    first = CONFIG.today - dt.timedelta(days=days - 1)
     return runs.daily_catch_up(
         spark, st, tables.payloads(spark, root), tables.watchlists(spark, root),
-        tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run", first,
+        tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
     )

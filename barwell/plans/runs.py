@@ -16,6 +16,7 @@ the batch alone, as a plain daily scheduler would.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 from dataclasses import dataclass, field
 
@@ -343,34 +344,52 @@ def late_bar_correction(spark: SparkSession, store: Store, payloads: DataFrame,
     )
 
 
-def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
-                   settings: DataFrame, cfg: RunConfig, work_dir: str, first_day: dt.date) -> DataFrame:
-    """Replay missed daily runs from ``first_day`` to ``cfg.today``, one day at a time, in order.
+def last_run_day(prices: DataFrame) -> dt.date | None:
+    """UTC day of the latest load stamp in the stored prices: the last run that wrote them."""
+    row = prices.select(F.max(dates.utc_date(F.col("load_ts"))).alias("d")).first()
+    return row["d"] if row is not None else None
+
+
+SUMMARY_BY_DAY = "run_date date, symbol string, prices bigint, predictions bigint, error string"
+
 
-    Each day's run sees only responses landed by the end of that day and uses
-    that day as its clock, so the tables evolve as if no run had been missed.
-    The loop is over calendar days, not data: each day is one distributed run.
-    Returns the per-day summaries.
+def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
+                   settings: DataFrame, cfg: RunConfig, work_dir: str,
+                   first_day: dt.date | None = None) -> DataFrame:
+    """Replay missed daily runs up to ``cfg.today``, one day at a time, in order.
+
+    Missed days start the day after the last run that wrote prices (the
+    latest load stamp), or at ``first_day`` when given; with no stored prices
+    only today runs. Each day's run sees only responses landed by the end of
+    that day and uses that day as its clock and the next midnight as its
+    stamp, so the tables evolve as if no run had been missed. The loop is over
+    calendar days, not data: each day is one distributed run over all symbols.
+    Returns the per-day summaries (none when no day was missed).
     """
+    store.ensure()
+    if first_day is None:
+        last = last_run_day(store.prices.read())
+        first_day = last + dt.timedelta(days=1) if last is not None else cfg.today
     parsed = feeds.parse_payloads(payloads)
     landed = landed_by_day(parsed)
     landed.write.mode("overwrite").parquet(f"{work_dir}/landed")
     combined_all = spark.read.schema(landed.schema).parquet(f"{work_dir}/landed")
-    summaries = []
+    out = spark.createDataFrame([], SUMMARY_BY_DAY)
     day = first_day
     while day <= cfg.today:
-        day_cfg = RunConfig(today=day, run_ts=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(),
-                                                                  tzinfo=dt.timezone.utc),
-                            fast=cfg.fast, slow=cfg.slow, crypto=cfg.crypto, scope=cfg.scope)
+        day_cfg = dataclasses.replace(
+            cfg, today=day, run_ts=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
+        )
         visible = latest_visible(combined_all, day)
         result = incremental_run(spark, store, payloads, watchlists, settings, day_cfg,
                                  f"{work_dir}/day-{day.isoformat()}", combined=visible)
-        summaries.append(result.summary.withColumn("run_date", F.lit(day.isoformat()).cast("date")))
+        out = out.unionByName(
+            result.summary.withColumn("run_date", F.lit(day.isoformat()).cast("date")).select(
+                "run_date", "symbol", "prices", "predictions", "error"
+            )
+        )
         day += dt.timedelta(days=1)
-    out = summaries[0]
-    for s in summaries[1:]:
-        out = out.unionByName(s)
-    return out.select("run_date", "symbol", "prices", "predictions", "error")
+    return out
 
 
 def landed_by_day(parsed: DataFrame) -> DataFrame:

@@ -120,3 +120,21 @@ def test_batch_scope_uses_the_batch_alone(spark, root):
     want = signals.ma_predictions(signals.price_series(result.batch), cfg.fast, cfg.slow, cfg.run_ts)
     got = store.predictions.read().join(want.select("symbol", "as_of"), ["symbol", "as_of"], "left_semi")
     assert_same_rows(_rows(got), _rows(want))
+
+
+def test_catch_up_replays_each_missed_day_with_its_own_clock(spark, root):
+    import datetime as dt
+
+    store, work = _seeded(spark, root)
+    last = runs.last_run_day(store.prices.read())
+    summary = runs.daily_catch_up(spark, store, *_inputs(spark, root), CFG, f"{work}/run")
+    days = sorted({r["run_date"] for r in summary.collect()})
+    expected = []
+    day = last + dt.timedelta(days=1)
+    while day <= CFG.today:
+        expected.append(day)
+        day += dt.timedelta(days=1)
+    assert days == expected
+    written = store.prices.read().where(F.col("load_ts") > F.lit(dt.datetime(2025, 6, 28))).collect()
+    for row in written:
+        assert row["date"] < row["load_ts"].date()
