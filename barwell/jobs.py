@@ -155,6 +155,13 @@ def provider_price_disagreement(spark: SparkSession, root: str) -> DataFrame:
     return reports.provider_price_disagreement(_combined(spark, root))
 
 
+def signal_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Agreement of each provider's 20/50 signal with the chosen provider's, per symbol."""
+    return reports.signal_agreement(
+        _combined(spark, root), tables.provider_settings(spark, root), CONFIG.fast, CONFIG.slow
+    )
+
+
 def symbol_universe(spark: SparkSession, root: str) -> DataFrame:
     """Distinct watchlist symbols."""
     return _universe(spark, root)

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barwell.functions import symbols
-from barwell.operators import signals
+from barwell.operators import planning, signals
 
 
 def provider_coverage(combined: DataFrame) -> DataFrame:
@@ -149,3 +149,45 @@ def export_rows(prices: DataFrame) -> DataFrame:
         .where(F.col("_n") > 1)
     )
     return keyed.join(shared.select("slug"), "slug", "left_anti")
+
+
+def signal_agreement(combined: DataFrame, settings: DataFrame, fast: int = 20, slow: int = 50) -> DataFrame:
+    """How often each provider's crossover signal agrees with the chosen provider's, per symbol.
+
+    Every provider's landed closes form their own series, scored with the same
+    ``fast``/``slow`` signal as the predictions. The chosen provider of a symbol
+    is the enabled provider of its asset class with the best priority that has
+    bars, as in the fallback. Each other provider is compared with it on the
+    dates both quote: ``common_dates``, ``agreeing_dates`` and their ratio.
+    Symbols whose landed bars come from one provider only give no rows.
+
+    All windows and the final grouping are keyed by ``symbol`` first, so a single
+    hash exchange on ``symbol`` serves them all; rows per symbol are bounded by
+    the calendar times the provider count.
+    """
+    bars = planning.with_asset_class(combined).drop("default_start")
+    enabled = F.broadcast(planning.enabled_providers(settings))
+    ranked = bars.join(enabled, ["asset_class", "provider"], "left")
+    by_symbol = Window.partitionBy("symbol")
+    ranked = ranked.withColumn("_best", F.min("priority").over(by_symbol))
+    ranked = ranked.withColumn(
+        "_chosen", F.max(F.when(F.col("priority") == F.col("_best"), F.col("provider"))).over(by_symbol)
+    )
+    scored = signals.with_signals(ranked, fast, slow, key=["symbol", "provider"])
+    by_day = Window.partitionBy("symbol", "date")
+    reference = F.max(F.when(F.col("provider") == F.col("_chosen"), F.col("signal"))).over(by_day)
+    compared = scored.withColumn("_reference", reference).where(
+        (F.col("provider") != F.col("_chosen")) & F.col("_reference").isNotNull()
+    )
+    agreed = F.col("signal") == F.col("_reference")
+    return compared.groupBy("symbol", "provider").agg(
+        F.first("_chosen").alias("chosen_provider"),
+        F.count(F.lit(1)).cast("bigint").alias("common_dates"),
+        F.count(F.when(agreed, True)).cast("bigint").alias("agreeing_dates"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+    ).select(
+        "symbol", "chosen_provider", "provider", "common_dates", "agreeing_dates",
+        (F.col("agreeing_dates") / F.col("common_dates")).alias("agreement"),
+        "first_date", "last_date",
+    )

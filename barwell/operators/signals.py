@@ -25,7 +25,7 @@ SCALE_DIGITS = 8
 BUY, SELL = "BUY", "SELL"
 
 
-def _by_symbol(key: str = "symbol", order: str = "date") -> Window:
+def _by_symbol(key: str | list[str] = "symbol", order: str = "date") -> Window:
     return Window.partitionBy(key).orderBy(order)
 
 
@@ -83,11 +83,12 @@ def check_lengths(fast: int, slow: int) -> None:
         raise ValueError(f"window lengths must be at least 1, got fast={fast} slow={slow}")
 
 
-def with_signals(series: DataFrame, fast: int = 20, slow: int = 50, key: str = "symbol",
+def with_signals(series: DataFrame, fast: int = 20, slow: int = 50, key: str | list[str] = "symbol",
                  order: str = "date") -> DataFrame:
     """Add ``seq, fast_ma, slow_ma, signal, next_day_signal`` to a series.
 
-    One hash exchange on ``key`` and one sort serve every window here.
+    ``key`` is a column name or a list of them. One hash exchange on ``key``
+    and one sort serve every window here.
     ``next_day_signal`` is the next row's signal; the last row takes its own,
     except in a one-row series, where it is null.
     """

@@ -10,8 +10,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from barwell.session import build_session  # noqa: E402
-
 
 def data_dir(name: str) -> str:
     """Folder ``name`` (sf0.001, sf0.01, sf0.1, odd) under TEST_DATA_DIR."""
@@ -21,6 +19,8 @@ def data_dir(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    from barwell.session import build_session
+
     session = build_session(
         "local[*]",
         **{
