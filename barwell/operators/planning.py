@@ -122,12 +122,27 @@ def enabled_providers(settings: DataFrame) -> DataFrame:
     )
 
 
+# Most rows of an enabled-provider table that joins broadcast to every task.
+BROADCAST_ROW_LIMIT = 10_000
+
+
+def bounded_broadcast(small: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``small`` marked for broadcast when it holds at most ``limit`` rows, else unchanged.
+
+    The check counts at most ``limit + 1`` rows, so it stays cheap on any input;
+    a larger table is left to the planner, which then shuffles both sides.
+    """
+    rows = small.limit(int(limit) + 1).count()
+    return F.broadcast(small) if rows <= int(limit) else small
+
+
 def provider_candidates(ranged: DataFrame, settings: DataFrame) -> DataFrame:
     """Ranged bars of enabled providers of the plan's asset class, with their priority.
 
-    The provider table has a fixed handful of rows, so it is broadcast.
+    The enabled-provider table normally has a handful of rows and is broadcast
+    once its size is checked.
     """
-    return ranged.join(F.broadcast(enabled_providers(settings)), ["asset_class", "provider"])
+    return ranged.join(bounded_broadcast(enabled_providers(settings)), ["asset_class", "provider"])
 
 
 def provider_fallback(ranged: DataFrame, settings: DataFrame, key: str = "symbol") -> DataFrame:

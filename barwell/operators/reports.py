@@ -166,7 +166,7 @@ def signal_agreement(combined: DataFrame, settings: DataFrame, fast: int = 20, s
     the calendar times the provider count.
     """
     bars = planning.with_asset_class(combined).drop("default_start")
-    enabled = F.broadcast(planning.enabled_providers(settings))
+    enabled = planning.bounded_broadcast(planning.enabled_providers(settings))
     ranked = bars.join(enabled, ["asset_class", "provider"], "left")
     by_symbol = Window.partitionBy("symbol")
     ranked = ranked.withColumn("_best", F.min("priority").over(by_symbol))

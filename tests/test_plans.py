@@ -49,3 +49,15 @@ def test_store_reads_prune_year_partitions_and_columns(spark, tmp_path):
 def test_no_python_udfs(spark, name):
     plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_provider_table_is_broadcast_only_below_the_row_bound(spark):
+    from barwell.operators import planning
+
+    def plan(side):
+        return spark.range(100).join(side, "id")._jdf.queryExecution().optimizedPlan().toString()
+
+    small = spark.range(5)
+    big = spark.range(20)
+    assert "broadcast" in plan(planning.bounded_broadcast(small, limit=10)).lower()
+    assert "broadcast" not in plan(planning.bounded_broadcast(big, limit=10)).lower()
