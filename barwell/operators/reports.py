@@ -181,7 +181,7 @@ def signal_agreement(combined: DataFrame, settings: DataFrame, fast: int = 20, s
     )
     agreed = F.col("signal") == F.col("_reference")
     return compared.groupBy("symbol", "provider").agg(
-        F.first("_chosen").alias("chosen_provider"),
+        F.max("_chosen").alias("chosen_provider"),
         F.count(F.lit(1)).cast("bigint").alias("common_dates"),
         F.count(F.when(agreed, True)).cast("bigint").alias("agreeing_dates"),
         F.min("date").alias("first_date"),
