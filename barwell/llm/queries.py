@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwell.llm import bpe, licenses, packing, quality, secrets, simhash, sketches, texts, toxicity
+from barwell.llm import bpe, licenses, packing, privacy, quality, repeats, secrets, simhash, sketches, texts, toxicity
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -25,6 +25,18 @@ def encode_and_decode(spark: SparkSession, root: str) -> DataFrame:
     return bpe.encoding_digests(texts.documents(spark, root), tokenizer_path())
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of every document are left once passages seen earlier are removed."""
+    left = repeats.remove_repeats(texts.documents(spark, root))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data and revealing terms in every document, with a digest of what patterns find."""
+    found = privacy.find_personal_data(texts.documents(spark, root))
+    return found.select("doc_id", *[f"n_{kind}" for kind in privacy.KINDS], F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
 def secret_scan(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in every document, with a digest of those found by patterns alone."""
     found = secrets.find_secrets(texts.documents(spark, root))

@@ -142,3 +142,7 @@ def redacted(text: str, mark: str = "[SECRET]") -> str:
         done = max(done, end)
     return "".join(out) + text[done:]
 
+
+def without_secrets(docs: DataFrame) -> DataFrame:
+    """The documents with a mark in place of every secret, and all their columns."""
+    return texts.map_batches(docs, lambda: lambda found: (None, list(map(redacted, found))))

@@ -88,6 +88,29 @@ def map_rows(frame: DataFrame, schema: str, start: Callable[[], Callable[..., tu
     return frame.mapInArrow(run, schema)
 
 
+def map_batches(docs: DataFrame, start: Callable[[], Callable[[list], tuple[list | None, list | None]]]) -> DataFrame:
+    """The documents with all their columns, after a function of their texts.
+
+    For the texts of a batch (null as empty) the function gives which rows stay and
+    what their texts become; none for either leaves it as it is. A null text stays null.
+    """
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        change = start()
+        for whole in batches:
+            for at in range(0, whole.num_rows, ROWS_AT_A_TIME):
+                batch = whole.slice(at, ROWS_AT_A_TIME)
+                found = batch.column(place).to_pylist()
+                stay, become = change([text or "" for text in found])
+                if become is not None:
+                    become = [None if old is None else new for old, new in zip(found, become)]
+                    batch = batch.set_column(place, batch.schema.field(place), pa.array(become, batch.schema.field(place).type))
+                yield batch if stay is None else batch.filter(pa.array(stay, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def span_digest(spans: list[tuple[int, int, str]]) -> str:
     """``kind:start:end`` of each (start, end, kind), joined by commas."""
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)

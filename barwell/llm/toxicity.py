@@ -201,3 +201,14 @@ def score(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFr
         return row
 
     return texts.map_rows(texts.id_and_text(docs), "doc_id long, score double, predicted int", start)
+
+
+def without_toxic(docs: DataFrame, model: Model, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with all their columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def start():
+        scorer = Scorer(shared.value)
+        return lambda found: ([scorer.score(text) < threshold for text in found], None)
+
+    return texts.map_batches(docs, start)
