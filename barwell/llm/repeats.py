@@ -94,7 +94,10 @@ def windows_seen_before(parts: list[np.ndarray]) -> list[np.ndarray]:
 
 
 class Locator:
-    """An automaton of a shard's recurring phrases, over words coded by four letters each."""
+    """An automaton of a shard's recurring phrases, over words coded by two letters each.
+
+    Codes of a phrase may clash; that adds windows to compare, and loses none.
+    """
 
     def __init__(self, phrase: int):
         self.phrase = phrase
@@ -102,21 +105,21 @@ class Locator:
 
     @staticmethod
     def coded(hashes: np.ndarray) -> str:
-        """Four letters of 32 for each word."""
-        digits = (hashes[:, None] >> np.array([0, 5, 10, 15], np.uint64)) & np.uint64(31)
+        """Two letters of 32 for each word."""
+        digits = (hashes[:, None] >> np.array([0, 5], np.uint64)) & np.uint64(31)
         return (digits.astype(np.uint8) + 64).tobytes().decode("ascii")
 
     def add(self, hashes: np.ndarray, starts: Iterable[int]) -> None:
         code = self.coded(hashes)
         for start in starts:
-            self.automaton.add_word(code[4 * start:4 * (start + self.phrase)], 1)
+            self.automaton.add_word(code[2 * start:2 * (start + self.phrase)], 1)
 
     def starts(self, hashes: np.ndarray) -> np.ndarray:
         """Where recurring phrases start in a document."""
         if not len(self.automaton):
             return np.empty(0, np.int64)
         ends = np.fromiter((end for end, _ in self.automaton.iter(self.coded(hashes))), np.int64) + 1
-        return ends[ends % 4 == 0] // 4 - self.phrase
+        return ends[ends % 2 == 0] // 2 - self.phrase
 
     def finish(self) -> None:
         if len(self.automaton):
@@ -124,15 +127,15 @@ class Locator:
 
 
 class Shard:
-    """The documents of a shard by ascending id, with their words and the words' hashes."""
+    """The documents of a shard by ascending id, and the hashes of their words."""
 
     def __init__(self, table: pa.Table):
         self.table = table.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        self.ids = self.table.column("doc_id").to_pylist()
+        self.hashes = [texts.word_hashes(texts.words(text)) for text in self.texts()]
 
-    def documents(self) -> Iterator[tuple[int, list[bytes], np.ndarray]]:
-        for doc_id, text in zip(self.table.column("doc_id"), self.table.column("text")):
-            found = texts.words(text.as_py())
-            yield doc_id.as_py(), found, texts.word_hashes(found)
+    def texts(self) -> Iterator[str]:
+        return (text.as_py() for text in self.table.column("text"))
 
 
 def rank(doc_id: int | None) -> int:
@@ -169,19 +172,19 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
     by_shard = dealt.groupBy("shard")
 
     def send_phrases(key: tuple, table: pa.Table) -> pa.Table:
-        chosen = [texts.window_hashes(h, phrase)[chosen_phrases(h, window, phrase)] for _, _, h in Shard(table).documents()]
+        chosen = [texts.window_hashes(h, phrase)[chosen_phrases(h, window, phrase)] for h in Shard(table).hashes]
         every = np.unique(np.concatenate(chosen))
         return pa.Table.from_batches([messages(key[0].as_py(), every, every, buckets)])
 
     def send_windows(key: tuple, table: pa.Table, recurring: pa.Table) -> pa.Table:
         shard, known = Shard(table), received(recurring)
         locator = Locator(phrase)
-        for _, _, hashes in shard.documents():
+        for hashes in shard.hashes:
             chosen = chosen_phrases(hashes, window, phrase)
             locator.add(hashes, chosen[among(texts.window_hashes(hashes, phrase)[chosen], known)].tolist())
         locator.finish()
         found = []
-        for doc_id, _, hashes in shard.documents():
+        for doc_id, hashes in zip(shard.ids, shard.hashes):
             starts = locator.starts(hashes)
             if len(hashes) < window or not len(starts):
                 continue
@@ -198,16 +201,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
 
     def remove(key: tuple, table: pa.Table, before: pa.Table) -> pa.Table:
         shard, known = Shard(table), received(before)
-        hashes = [texts.window_hashes(h, window) for _, _, h in shard.documents()]
+        hashes = [texts.window_hashes(h, window) for h in shard.hashes]
         every = np.concatenate(hashes)
         repeated = np.ones(len(every), bool)
         repeated[np.unique(every, return_index=True)[1]] = False
         repeated |= among(every, known)
         rows = []
-        for (doc_id, found, _), again, text in zip(shard.documents(), split_like(hashes, repeated), shard.table.column("text")):
+        for doc_id, text, again in zip(shard.ids, shard.texts(), split_like(hashes, repeated)):
+            found = texts.words(text)
             gone = runs(np.flatnonzero(again), window, len(found))
             if spacing:
-                kept = text.as_py()
+                kept = text
                 if gone.any():
                     kept = "".join([part for part, out in zip(SPACED_WORD.findall(kept), gone.tolist()) if not out])
             else:
