@@ -52,21 +52,64 @@ class Encodings(dict):
         return ids
 
 
-class WordBpe:
-    """A vocabulary with word ends, read from the text of its ``tokenizers`` file.
+class Compatibility(dict):
+    """The pair-compatibility table, filled on demand; -1 stands for the start of a word."""
+
+    def __init__(self, compatible):
+        super().__init__()
+        self.compatible = compatible
+
+    def __missing__(self, pair: tuple[int, int]) -> bool:
+        if len(self) >= 2 * KEPT_WORDS:
+            self.clear()
+        self[pair] = fit = pair[0] < 0 or self.compatible(*pair)
+        return fit
+
+
+class WordEncoder:
+    """Texts as ids of a vocabulary with word ends, read from its ``tokenizers`` file.
 
     The file must lower-case and split words by a pattern, as its normalizer and
     pre-tokenizer say; strings of its added tokens in a text become those tokens.
     """
 
-    def __init__(self, definition: str):
-        file = json.loads(definition)
-        model, suffix = file["model"], file["model"]["end_of_word_suffix"]
-        vocabulary = model["vocab"]
+    def __init__(self, file: dict):
         pattern = file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"[^\s", f"[^{UNICODE_WHITE}")).findall
         self.special = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in file["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
+        self.to_characters = dict(enumerate(byte_characters()))
+        self.encoded = Encodings(self.encode_word)
+        self.chunks = Encodings(lambda chunk: b"".join(map(self.encoded.__getitem__, self.pieces(chunk))))
+
+    def encode_word(self, word: str) -> bytes:
+        """The packed ids of one word."""
+        raise NotImplementedError
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian unsigned 32-bit integers."""
+        parts = self.special_split(text) if "<" in text else [text]
+        out = []
+        for part in parts:
+            if part in self.special:
+                out.append(self.special[part])
+            elif part:
+                # Each capital sigma alone becomes the usual small one, at a word's end too.
+                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                # No word crosses white space; four controls are white space to split() alone.
+                apart = [part] if any(map(part.__contains__, "\x1c\x1d\x1e\x1f")) else part.split()
+                out.extend(map(self.chunks.__getitem__, apart))
+        return b"".join(out)
+
+
+class WordBpe(WordEncoder):
+    """An encoder that merges words by itself, and the decoder that belongs to it."""
+
+    def __init__(self, definition: str):
+        file = json.loads(definition)
+        super().__init__(file)
+        model, suffix = file["model"], file["model"]["end_of_word_suffix"]
+        vocabulary = model["vocab"]
 
         # Tokens are numbered by the order in which merging makes them.
         alphabet = byte_characters()
@@ -95,11 +138,8 @@ class WordBpe:
         for text, token in sorted(by_text.items(), key=lambda x: (x[1] < len(alphabet) * 2, x[1])):
             self.automaton.add_word(text, token)
         self.automaton.make_automaton()
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits = Compatibility(self.compatible)
 
-        self.to_characters = {b: c for b, c in enumerate(alphabet)}
-        self.encoded = Encodings(self.encode_word)
-        self.chunks = Encodings(lambda chunk: b"".join(map(self.encoded.__getitem__, self.pieces(chunk))))
         names = sorted([*((i, name) for name, i in vocabulary.items()), *((x["id"], x["content"]) for x in file["added_tokens"])])
         rows = [b""] * (names[-1][0] + 1)
         for i, name in names:
@@ -107,12 +147,6 @@ class WordBpe:
         self.characters = np.frombuffer(b"".join(rows), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
 
-    def single_ids(self, strings: tuple[str, ...]) -> np.ndarray:
-        """For each id, whether it stands for one of these whole words."""
-        chosen = np.zeros(len(self.offsets), bool)
-        chosen[[int.from_bytes(self.encode(x), "little") for x in strings]] = True
-        return chosen
-
     def compatible(self, left: int, right: int, limit: int = 1 << 62) -> bool:
         """Whether merging leaves the boundary between two tokens.
 
@@ -141,49 +175,26 @@ class WordBpe:
         """The packed ids of one word."""
         text = word.encode().decode("latin-1").translate(self.to_characters)
         text = text[:-1] + chr(ord(text[-1]) + END_OF_WORD)
-        longest, lengths = [-1] * len(text), self.lengths
+        longest, lengths, fits = [-1] * len(text), self.lengths, self.fits
         for end, token in self.automaton.iter(text):
             longest[end + 1 - lengths[token]] = token  # later ends are longer
-        fits, given_up, tokens, at, token = self.fits, set(), [], 0, longest[0]
+        tokens, given_up, at, before, token = [], (), 0, -1, longest[0]
         while at < len(text):
             end = at + lengths[token]
-            if end not in given_up:
-                pair = (tokens[-1], token) if tokens else None
-                if pair is None or (known := fits.get(pair)) or known is None and self.checked(pair):
-                    tokens.append(token)
-                    at = end
-                    token = longest[at] if at < len(text) else -1
-                    continue
+            if fits[before, token] and end not in given_up:
+                tokens.append(token)
+                at, before = end, token
+                token = longest[at] if at < len(text) else -1
+                continue
             token = self.shorter[token]
             if token < 0:
-                given_up.add(at)
+                given_up = {*given_up, at}
                 token = tokens.pop()
+                before = tokens[-1] if tokens else -1
                 at -= lengths[token]
         ids = self.ids
         return b"".join([ids[t] for t in tokens])
 
-    def checked(self, pair: tuple[int, int]) -> bool:
-        """The pair's entry of the compatibility table, which fills on demand."""
-        if len(self.fits) > 2 * KEPT_WORDS:
-            self.fits.clear()
-        self.fits[pair] = fit = self.compatible(*pair)
-        return fit
-
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as little-endian unsigned 32-bit integers."""
-        parts = self.special_split(text) if "<" in text else [text]
-        out = []
-        for part in parts:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part:
-                # Each capital sigma alone becomes the usual small one, at a word's end too.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
-                # No word crosses white space; four controls are white space to split() alone.
-                apart = [part] if any(map(part.__contains__, "\x1c\x1d\x1e\x1f")) else part.split()
-                out.extend(map(self.chunks.__getitem__, apart))
-        return b"".join(out)
-
     def decode(self, packed: bytes) -> bytes:
         """The tokens' strings joined by spaces, in UTF-8, copied from one table by offsets."""
         ids = np.frombuffer(packed, "<u4")

@@ -10,6 +10,8 @@ monotone queue keeps at hand, so the work grows with the number of cuts.
 
 from __future__ import annotations
 
+import functools
+import json
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -20,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from tokenizers import Tokenizer
 
 from barwell.llm import bpe, texts
 
@@ -80,6 +83,18 @@ def binary_cuts(start: int, end: int) -> list[int]:
     return cuts
 
 
+class LibraryEncoder(bpe.WordEncoder):
+    """An encoder that leaves the merging of each new word to the ``tokenizers`` library."""
+
+    def __init__(self, definition: str):
+        super().__init__(json.loads(definition))
+        self.model = Tokenizer.from_str(definition).model
+
+    def encode_word(self, word: str) -> bytes:
+        text = word.encode().decode("latin-1").translate(self.to_characters)
+        return b"".join([token.id.to_bytes(4, "little") for token in self.model.tokenize(text)])
+
+
 class Stream:
     """The ids of a task that are not packed yet, and the documents they belong to."""
 
@@ -122,6 +137,12 @@ class Stream:
         return pieces
 
 
+@functools.lru_cache(maxsize=2)
+def encoder(definition: str) -> LibraryEncoder:
+    """The encoder, built once in each Python process."""
+    return LibraryEncoder(definition)
+
+
 def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
     """The pieces of all documents in sequences of at most ``capacity`` ids.
 
@@ -135,8 +156,9 @@ def pack(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id:
     arrow = to_arrow_schema(StructType.fromDDL(PIECES))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = bpe.vocabulary(shared.value)
-        ends = vocabulary.single_ids(SENTENCE_ENDS)
+        vocabulary = encoder(shared.value)
+        ends = np.zeros(1 << 17, bool)
+        ends[[int.from_bytes(vocabulary.encode(x), "little") for x in SENTENCE_ENDS]] = True
         stream = Stream(TaskContext.get().partitionId() << 40, capacity, ends)
         last = np.array([end_id], "<u4")
         for batch in batches:
