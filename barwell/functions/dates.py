@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from barwell.functions.numbers import INTEGER_PATTERN
 
-ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A request date: four-digit year, one- or two-digit month and day.
-REQUEST_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+REQUEST_DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 SECONDS_PER_DAY = 86400
 MS_PER_DAY = 86400000
 # Day numbers of 0001-01-01 and 9999-12-31 since 1970-01-01.

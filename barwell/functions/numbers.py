@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal or exponent notation, with an optional sign.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Decimal or exponent notation, with an optional sign; \z is the very end, also after a line break.
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # Whole numbers written without a point or exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_number(text: Column) -> Column:

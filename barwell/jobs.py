@@ -335,7 +335,7 @@ def price_table(spark: SparkSession, root: str) -> DataFrame:
     """Ensure the stored price table exists; an existing one is returned unchanged."""
     table = storage.Table(spark, tables.table_path(root, "price_bars"), storage.PRICE_SPEC)
     if table.exists():
-        return tables.price_bars(spark, root)
+        return tables.price_bars(spark, root).select(*table.columns)
     table.ensure()
     return table.read()
 
@@ -344,7 +344,7 @@ def prediction_table(spark: SparkSession, root: str) -> DataFrame:
     """Ensure the stored prediction table exists; an existing one is returned unchanged."""
     table = storage.Table(spark, tables.table_path(root, "signal_history"), storage.PREDICTION_SPEC)
     if table.exists():
-        return tables.signal_history(spark, root)
+        return tables.signal_history(spark, root).select(*table.columns)
     table.ensure()
     return table.read()
 

@@ -171,7 +171,7 @@ def signal_agreement(combined: DataFrame, settings: DataFrame, fast: int = 20, s
     by_symbol = Window.partitionBy("symbol")
     ranked = ranked.withColumn("_best", F.min("priority").over(by_symbol))
     ranked = ranked.withColumn(
-        "_chosen", F.max(F.when(F.col("priority") == F.col("_best"), F.col("provider"))).over(by_symbol)
+        "_chosen", F.min(F.when(F.col("priority") == F.col("_best"), F.col("provider"))).over(by_symbol)
     )
     scored = signals.with_signals(ranked, fast, slow, key=["symbol", "provider"])
     by_day = Window.partitionBy("symbol", "date")

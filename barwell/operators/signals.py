@@ -63,8 +63,13 @@ def price_series(prices: DataFrame) -> DataFrame:
 
 
 def quantized(close: Column, digits: int = SCALE_DIGITS) -> Column:
-    """Close rounded to ``digits`` decimals as a scaled integer; NaN and overflow give null."""
-    return F.when(~F.isnan(close), F.round(close * F.lit(10.0 ** digits))).try_cast("bigint")
+    """Close rounded to ``digits`` decimals as a scaled whole decimal; NaN and closes of 1e20 or more give null.
+
+    Sums of the result over any series keep all digits, and so do their products
+    with row counts.
+    """
+    rounded = F.when(~F.isnan(close), close).try_cast(f"decimal({20 + digits},{digits})")
+    return (rounded * F.lit(10 ** digits)).cast(f"decimal({20 + digits},0)")
 
 
 def _mean_input(close: Column) -> Column:
@@ -226,9 +231,9 @@ def prefix_sums(series: DataFrame) -> DataFrame:
     return series.select(
         "symbol", "date", "close",
         F.row_number().over(_by_symbol()).alias("seq"),
-        F.coalesce(F.sum(q).over(w), F.lit(0)).alias("_pq"),
+        F.coalesce(F.sum(q).over(w), F.lit(0).cast("decimal(38,0)")).alias("_pq"),
         F.count(q).over(w).alias("_pn"),
-        F.coalesce(F.sum(v.cast("decimal(38,12)")).over(w), F.lit(0).cast("decimal(38,12)")).alias("_pd"),
+        F.coalesce(F.sum(v.cast("decimal(38,18)")).over(w), F.lit(0).cast("decimal(38,18)")).alias("_pd"),
         F.count(v).over(w).alias("_pv"),
     )
 
@@ -265,9 +270,9 @@ def signals_for_lengths(series: DataFrame, targets: DataFrame) -> DataFrame:
 
     def window_values(prefix: str) -> tuple[Column, Column, Column, Column]:
         zero = F.lit(0)
-        q = F.col("_pq") - F.coalesce(F.col(f"{prefix}_pq"), zero)
+        q = F.col("_pq") - F.coalesce(F.col(f"{prefix}_pq"), zero.cast("decimal(38,0)"))
         n = F.col("_pn") - F.coalesce(F.col(f"{prefix}_pn"), zero)
-        d = F.col("_pd") - F.coalesce(F.col(f"{prefix}_pd"), zero.cast("decimal(38,12)"))
+        d = F.col("_pd") - F.coalesce(F.col(f"{prefix}_pd"), zero.cast("decimal(38,18)"))
         m = F.col("_pv") - F.coalesce(F.col(f"{prefix}_pv"), zero)
         return q, n, d, m
 

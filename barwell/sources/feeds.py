@@ -147,6 +147,16 @@ def _csv_reader(lines: Column, header: str, with_adj_close: bool) -> tuple[Colum
     return accepted, records
 
 
+def _document(body: Column, kind: str) -> Column:
+    """The JSON document that the whole body is; null where anything else stands before or after it.
+
+    The parser stops at the end of the first document, so the body is read as the only
+    item of an array.
+    """
+    items = F.from_json(F.concat(F.lit("["), body, F.lit("]")), f"array<{kind}>", {"allowSingleQuotes": "false"})
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+
+
 def _candle_reader(parsed: Column) -> tuple[Column, Column]:
     """Accepted flag and records of a parsed candle_api object."""
     t, o, h, lo, c, v = (parsed.getField(k) for k in ("t", "o", "h", "l", "c", "v"))
@@ -229,7 +239,8 @@ def _av_reader(series: Column, fields: dict[str, str | None]) -> tuple[Column, C
 
 def _binance_reader(items: Column) -> tuple[Column, Column]:
     """Accepted flag and records of a JSON array of klines, each given as JSON text."""
-    accepted = items.isNotNull()
+    # An array that holds no kline at all, such as one error object, is no series.
+    accepted = F.coalesce((F.size(items) == 0) | F.exists(items, lambda k: k.startswith("[")), F.lit(False))
     klines = F.transform(items, lambda k: F.from_json(k, "array<string>"))
 
     def to_record(k: Column, i: Column) -> Column:
@@ -273,16 +284,16 @@ def _reader_columns() -> tuple[list[Column], Column, Column]:
         status_ok.alias("status_ok"),
         readable.alias("_readable"),
         F.when(readable & provider.isin(STOOQ, YAHOO), _non_blank_lines(body)).alias("_lines"),
-        F.when(readable & (provider == CANDLE_API), F.from_json(body, CANDLE_SCHEMA)).alias("_candle"),
+        F.when(readable & (provider == CANDLE_API), _document(body, CANDLE_SCHEMA)).alias("_candle"),
         F.when(
             readable & (provider == ALPHAVANTAGE_CRYPTO),
-            F.from_json(body, f"struct<`{AV_CRYPTO_SERIES}`:string>").getField(AV_CRYPTO_SERIES),
+            _document(body, f"struct<`{AV_CRYPTO_SERIES}`:string>").getField(AV_CRYPTO_SERIES),
         ).alias("_av_crypto"),
         F.when(
             readable & (provider == ALPHAVANTAGE_EQUITY),
-            F.from_json(body, f"struct<`{AV_EQUITY_SERIES}`:string>").getField(AV_EQUITY_SERIES),
+            _document(body, f"struct<`{AV_EQUITY_SERIES}`:string>").getField(AV_EQUITY_SERIES),
         ).alias("_av_equity"),
-        F.when(readable & (provider == BINANCE), F.from_json(body, "array<string>")).alias("_klines"),
+        F.when(readable & (provider == BINANCE), _document(body, "array<string>")).alias("_klines"),
     ]
     lines = F.col("_lines")
     readers = {

@@ -213,10 +213,10 @@ class LandingReport:
             "fetch_date", dates.utc_date(F.col("fetched_at"))
         )
         _write_batch_partition(rows, self.state_path, batch_id)
-        days = self.spark.read.parquet(self.state_path).where(F.col(BATCH) == int(batch_id)).select(
-            "fetch_date"
-        ).distinct()
-        state = self.spark.read.parquet(self.state_path).join(days, "fetch_date", "left_semi")
+        # The schema is given, as a first file without rows leaves none to read.
+        held = self.spark.read.schema(rows.withColumn(BATCH, F.lit(0)).schema).parquet(self.state_path)
+        days = held.where(F.col(BATCH) == int(batch_id)).select("fetch_date").distinct()
+        state = held.join(days, "fetch_date", "left_semi")
         counts = landing.status_counts(state.dropDuplicates(feeds.IDENTITY))
         counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "fetch_date"

@@ -134,3 +134,22 @@ def test_pages_after_a_failed_page_are_dropped_and_latest_fetch_wins(spark):
     assert [(r["date"], r["close"], r["fetched_at"]) for r in combined] == [(DAY, 11.5, later)]
     shuffled = pages.combine_pages(feeds.parse_payloads(df.repartition(3))).collect()
     assert [(r["date"], r["close"]) for r in shuffled] == [(DAY, 11.5)]
+
+
+def test_text_that_is_no_single_json_document_is_no_series(spark):
+    bodies = {
+        "candle_api": [CANDLE_OK + " trailing", CANDLE_OK.replace('"', "'"), CANDLE_OK + CANDLE_OK],
+        "alphavantage_equity": [AV_EQUITY + "}", AV_EQUITY + ",{}"],
+        "alphavantage_crypto": [AV_CRYPTO[:-1]],
+        "binance": [BINANCE + "x", '[{"code": -1}]', "[1, 2]"],
+    }
+    rows = [("A", p, i, 200, body, TS) for p, all_bodies in bodies.items() for i, body in enumerate(all_bodies)]
+    parsed = feeds.parse_payloads(_payloads(spark, rows))
+    assert {r["accepted"] for r in parsed.collect()} == {False}
+    padded = [("A", "binance", 1, 200, f"  {BINANCE}\n", TS), ("A", "binance", 2, 200, "[]", TS)]
+    assert {r["accepted"] for r in feeds.parse_payloads(_payloads(spark, padded)).collect()} == {True}
+
+
+def test_a_line_break_after_a_number_makes_it_junk(spark):
+    body = '[[1704153600000, "10\\n", "12", "9", "11", "2.5"]]'
+    assert not _bars(spark, "binance", body)

@@ -112,3 +112,12 @@ def test_backfill_requests_validation(spark):
     assert out[2]["status"] == "error" and out[2]["message"] == planning.INVALID_DATE_MESSAGE
     assert out[3]["status"] == "error" and out[3]["start_date"] is None
     assert out[4]["status"] == "ok"
+
+
+def test_one_provider_wins_among_equal_priorities(spark):
+    ranged = spark.createDataFrame(
+        [("AAA", "equity", p, d) for p in ("yahoo", "stooq") for d in (1, 2)], "symbol string, asset_class string, provider string, day int")
+    settings = spark.createDataFrame(
+        [("yahoo", "equity", 1, True), ("stooq", "equity", 1, True)], "provider string, asset_class string, priority int, enabled boolean")
+    rows = planning.provider_fallback(ranged, settings).collect()
+    assert [(r["provider"], r["day"]) for r in sorted(rows, key=lambda r: r["day"])] == [("stooq", 1), ("stooq", 2)]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,3 +106,20 @@ def test_repair_uses_following_day_and_own_signal_last(spark):
         ("AAA", D0 + dt.timedelta(days=1), "SELL", "SELL"),
         ("BBB", D0, "BUY", "BUY"),
     ]
+
+
+@pytest.mark.parametrize("scale", [3e9, 1e11, 1.0, 1e-6])
+def test_signals_are_exact_at_any_price_level(spark, scale):
+    closes = [scale * (1 + (7 * i % 11) / 16) for i in range(70)] + [scale] * 60
+    exact = [Fraction(round(Fraction(c) * 10**8), 10**8) for c in closes]
+
+    def mean(i, n):
+        window = exact[max(0, i - n + 1):i + 1]
+        return sum(window) / len(window)
+
+    got = _scored(spark, closes, 20, 50)
+    assert [g[2] for g in got] == ["BUY" if mean(i, 20) > mean(i, 50) else "SELL" for i in range(len(closes))]
+    targets = spark.createDataFrame([(1, "AAA", 20, 50)], "target int, symbol string, fast int, slow int")
+    rows = signals.signals_for_lengths(_series(spark, closes), targets).orderBy("as_of").collect()
+    assert [r["signal"] for r in rows] == [g[2] for g in got]
+    assert [r["fast_ma"] for r in rows] == pytest.approx([g[0] for g in got], rel=1e-9)
