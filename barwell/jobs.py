@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from barwell import schemas, session
 from barwell.functions import symbols
-from barwell.operators import merge, pages, payloads as landing, planning, reports, signals
+from barwell.operators import audits, merge, pages, payloads as landing, planning, reports, signals
 from barwell.plans import runs, store as storage
 from barwell.sources import feeds, tables
 
@@ -231,7 +231,8 @@ def ma_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: 20/50 moving averages and BUY/SELL per symbol and date, written as a prediction table."""
     run_dir = session.new_run_dir(spark, "ma_predictions")
     table = storage.Table(spark, f"{run_dir}/predictions", storage.PREDICTION_SPEC)
-    table.overwrite(signals.ma_predictions(_series(spark, root), CONFIG.fast, CONFIG.slow, CONFIG.run_ts))
+    fresh = signals.ma_predictions(_series(spark, root), CONFIG.fast, CONFIG.slow, CONFIG.run_ts)
+    table.overwrite(fresh, staged=False)
     return table.read()
 
 
@@ -290,7 +291,7 @@ def repair_next_day_signal(spark: SparkSession, root: str) -> DataFrame:
     """The stored signal table with next-day labels reset from following rows, rewritten in place."""
     run_dir = session.new_run_dir(spark, "repair_next_day_signal")
     st = storage.Store(spark, f"{run_dir}/store")
-    st.predictions.overwrite(tables.signal_history(spark, root))
+    st.predictions.overwrite(tables.signal_history(spark, root), staged=False)
     st.predictions.overwrite(signals.repair_next_day_signal(st.predictions.read()))
     return st.predictions.read()
 
@@ -367,7 +368,8 @@ def per_symbol_export(spark: SparkSession, root: str) -> DataFrame:
     out = f"{run_dir}/export"
     prices = tables.price_bars(spark, root)
     reports.slug_collisions([prices]).write.mode("errorifexists").parquet(f"{run_dir}/refused_slugs")
-    exported = reports.export_rows(prices)
+    # Rows of a slug come together, so a small one is one file; a slug with very many rows is split.
+    exported = reports.export_rows(prices).hint("rebalance", F.col("slug"))
     exported.write.mode("errorifexists").partitionBy("slug").parquet(out)
     schema = ", ".join(
         [f"{f.name} {f.dataType.simpleString()}" for f in schemas.PRICES.fields] + ["slug string"]
@@ -392,7 +394,7 @@ def upsert_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The stored signal table after merging freshly computed recent signals."""
     run_dir = session.new_run_dir(spark, "upsert_predictions")
     st = storage.Store(spark, f"{run_dir}/store")
-    st.predictions.overwrite(tables.signal_history(spark, root))
+    st.predictions.overwrite(tables.signal_history(spark, root), staged=False)
     fresh = signals.ma_predictions(_series(spark, root), CONFIG.fast, CONFIG.slow, CONFIG.run_ts).where(
         F.col("as_of") >= F.lit(UPSERT_PREDICTIONS_FROM.isoformat()).cast("date")
     )
@@ -432,15 +434,24 @@ def multi_symbol_run(spark: SparkSession, root: str) -> DataFrame:
     return result.summary
 
 
-def backfill_run(spark: SparkSession, root: str) -> DataFrame:
-    """The price table after re-loading every valid backfill request's range."""
-    run_dir = session.new_run_dir(spark, "backfill_run")
+def _after_backfill(spark: SparkSession, root: str, name: str) -> storage.Store:
+    run_dir = session.new_run_dir(spark, name)
     st = _store(spark, run_dir, root)
     runs.backfill_run(
         spark, st, tables.payloads(spark, root), tables.backfill_requests(spark, root),
         tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
     )
-    return st.prices.read()
+    return st
+
+
+def backfill_run(spark: SparkSession, root: str) -> DataFrame:
+    """The price table after re-loading every valid backfill request's range."""
+    return _after_backfill(spark, root, "backfill_run").prices.read()
+
+
+def backfill_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The prediction table after a backfill: new signals wherever re-loaded prices reach."""
+    return _after_backfill(spark, root, "backfill_predictions").predictions.read()
 
 
 def backfill_report(spark: SparkSession, root: str) -> DataFrame:
@@ -493,3 +504,21 @@ def daily_catch_up(spark: SparkSession, root: str) -> DataFrame:
         spark, st, tables.payloads(spark, root), tables.watchlists(spark, root),
         tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
     )
+
+
+def stored_signal_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored signal checked against the prices stored now."""
+    return audits.stored_signal_audit(tables.signal_history(spark, root), _series(spark, root))
+
+
+def gap_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Date ranges missing inside stored price history, to be backfilled."""
+    return audits.gap_backfill_plan(
+        _series(spark, root), _combined(spark, root), tables.provider_settings(spark, root), CONFIG.crypto
+    )
+
+
+def window_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """What following the signal would have earned under many window lengths, beside holding."""
+    series = signals.price_series(tables.price_bars(spark, root), ("adj_close", "open", "high", "low", "volume"))
+    return audits.window_backtest(series)

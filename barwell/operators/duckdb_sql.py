@@ -268,7 +268,58 @@ SELECT symbol, date AS as_of, fast_ma, slow_ma, signal, next_day_signal,
        'ma_20_50_v1' AS model_version, {RUN_TS} AS load_ts
 FROM bounds WHERE lo IS NOT NULL AND seq BETWEEN lo - 1 AND hi + 49"""
 
+_REAL = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END"
+
+STORED_SIGNAL_AUDIT = f"""WITH {SERIES_CTE},
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS seq, {_REAL.format(c='close')} AS v,
+    TRY_CAST(round({_REAL.format(c='close')} * 1e8) AS BIGINT)::HUGEINT AS q
+  FROM series
+),
+stored AS (
+  SELECT *, CASE WHEN regexp_full_match(model_version, 'ma_[0-9]+_[0-9]+_v1') THEN split_part(model_version, '_', 2)::BIGINT END AS fast,
+    CASE WHEN regexp_full_match(model_version, 'ma_[0-9]+_[0-9]+_v1') THEN split_part(model_version, '_', 3)::BIGINT END AS slow
+  FROM (SELECT DISTINCT * FROM signal_history)
+),
+expected AS (
+  SELECT w.symbol, w.as_of, w.fast, w.slow, avg(p.v) FILTER (n.seq - p.seq < w.fast) AS fast_ma, avg(p.v) FILTER (n.seq - p.seq < w.slow) AS slow_ma,
+    coalesce(sum(p.q) FILTER (n.seq - p.seq < w.fast)::HUGEINT * count(p.q) FILTER (n.seq - p.seq < w.slow)
+      > sum(p.q) FILTER (n.seq - p.seq < w.slow)::HUGEINT * count(p.q) FILTER (n.seq - p.seq < w.fast), false) AS buy
+  FROM (SELECT DISTINCT {_NORM.format(c='symbol')} AS symbol, as_of, fast, slow FROM stored WHERE fast > 0 AND slow > 0) w
+  JOIN numbered n ON n.symbol = w.symbol AND n.date = w.as_of
+  JOIN numbered p ON p.symbol = w.symbol AND p.seq BETWEEN n.seq - greatest(w.fast, w.slow) + 1 AND n.seq
+  GROUP BY ALL
+)
+SELECT {_NORM.format(c='s.symbol')} AS symbol, s.as_of, s.model_version, s.load_ts, s.fast_ma, s.slow_ma, s.signal,
+  e.fast_ma AS expected_fast_ma, e.slow_ma AS expected_slow_ma,
+  CASE WHEN e.buy THEN 'BUY' WHEN NOT e.buy THEN 'SELL' END AS expected_signal,
+  CASE WHEN s.fast > 0 AND s.slow > 0 THEN CASE WHEN e.buy IS NULL THEN 'no_price'
+    WHEN s.signal IS DISTINCT FROM CASE WHEN e.buy THEN 'BUY' ELSE 'SELL' END THEN 'wrong_signal' ELSE 'ok' END
+    ELSE 'unknown_model' END AS status
+FROM stored s LEFT JOIN expected e
+  ON e.symbol = {_NORM.format(c='s.symbol')} AND e.as_of = s.as_of AND e.fast = s.fast AND e.slow = s.slow"""
+
+WINDOW_BACKTEST = f"""WITH {SERIES_CTE.replace('          open DESC', '          adj_close DESC NULLS LAST, open DESC')},
+pairs AS (
+  SELECT f::INTEGER AS fast, s::INTEGER AS slow FROM unnest([5, 10, 20, 50]) a(f), unnest([30, 50, 100, 200]) b(s) WHERE f < s
+),
+sums AS (
+  SELECT *, sum(q) OVER (w ROWS BETWEEN fast - 1 PRECEDING AND CURRENT ROW)::HUGEINT * count(q) OVER (w ROWS BETWEEN slow - 1 PRECEDING AND CURRENT ROW)
+    > sum(q) OVER (w ROWS BETWEEN slow - 1 PRECEDING AND CURRENT ROW)::HUGEINT * count(q) OVER (w ROWS BETWEEN fast - 1 PRECEDING AND CURRENT ROW) AS buy
+  FROM (SELECT *, TRY_CAST(round({_REAL.format(c='close')} * 1e8) AS BIGINT) AS q FROM series), pairs
+  WINDOW w AS (PARTITION BY symbol, fast, slow ORDER BY date)
+),
+steps AS (
+  SELECT symbol, fast, slow, lead(adj_close) OVER w / adj_close AS gain, coalesce(buy, false) AS held, coalesce(lag(buy) OVER w, false) AS before
+  FROM sums WHERE adj_close > 0 AND isfinite(adj_close) WINDOW w AS (PARTITION BY symbol, fast, slow ORDER BY date)
+)
+SELECT k.symbol, k.fast, k.slow, count(gain) AS steps, count(gain) FILTER (held) AS held_steps, count(gain) FILTER (held AND NOT before) AS entries,
+  coalesce(product(gain) FILTER (held), 1) AS strategy_growth, coalesce(product(gain), 1) AS hold_growth
+FROM (SELECT DISTINCT symbol, fast, slow FROM series, pairs) k LEFT JOIN steps USING (symbol, fast, slow) GROUP BY ALL"""
+
 BY_JOB = {
+    "stored_signal_audit": STORED_SIGNAL_AUDIT,
+    "window_backtest": WINDOW_BACKTEST,
     "ma_predictions": MA_PREDICTIONS,
     "fast_ma": FAST_MA,
     "slow_ma": SLOW_MA,

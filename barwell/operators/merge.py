@@ -100,13 +100,14 @@ def affected_rows(series: DataFrame, changed: DataFrame, reach: int) -> DataFram
 
 
 def predictions_around(series: DataFrame, changed: DataFrame, fast: int, slow: int,
-                       run_ts) -> DataFrame:
+                       run_ts, whole_span: bool = True) -> DataFrame:
     """Fresh predictions for the rows a change affects, in one pass over the series.
 
     The change flags join the series on its key, and the signal windows and
     the per-symbol span of changes share one partitioning by symbol, so the
     series is shuffled once. Rows run from one before the first changed row
-    to ``max(fast, slow) - 1`` after the last, as in ``affected_rows``.
+    to ``max(fast, slow) - 1`` after the last, as in ``affected_rows``. Without
+    ``whole_span``, rows between changes that no change reaches are left out.
     """
     from barwell.functions import lineage
     from barwell.operators import signals
@@ -116,9 +117,11 @@ def predictions_around(series: DataFrame, changed: DataFrame, fast: int, slow: i
         changed.select("symbol", "date").distinct().withColumn("_changed", F.lit(True)), ["symbol", "date"], "left"
     )
     scored = signals.with_signals(flagged, fast, slow)
-    whole = Window.partitionBy("symbol")
-    lo = F.min(F.when(F.col("_changed"), F.col("seq"))).over(whole)
-    hi = F.max(F.when(F.col("_changed"), F.col("seq"))).over(whole)
+    near = Window.partitionBy("symbol")
+    if not whole_span:
+        near = near.orderBy("date").rowsBetween(1 - reach, 1)
+    lo = F.min(F.when(F.col("_changed"), F.col("seq"))).over(near)
+    hi = F.max(F.when(F.col("_changed"), F.col("seq"))).over(near)
     spanned = scored.withColumn("_lo", lo).withColumn("_hi", hi).where(
         F.col("_lo").isNotNull() & F.col("seq").between(F.col("_lo") - 1, F.col("_hi") + reach - 1)
     )

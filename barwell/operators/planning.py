@@ -150,8 +150,9 @@ def provider_fallback(ranged: DataFrame, settings: DataFrame, key: str = "symbol
 
     Providers are never mixed by date: the winner supplies all its bars and
     every other provider's bars are dropped, even on dates the winner lacks.
-    Of providers with equal priority the first by name wins. Disabled or unlisted providers never win. Rows per key are bounded by the
-    calendar times the provider count, so the window over the key cannot skew.
+    Of providers with equal priority the first by name wins. Disabled or unlisted
+    providers never win. Rows per key are bounded by the calendar times the
+    provider count, so the window over the key cannot skew.
     """
     candidates = provider_candidates(ranged, settings)
     best = F.min(F.struct("priority", "provider")).over(Window.partitionBy(key))

@@ -34,25 +34,27 @@ def close_rank(close: Column) -> Column:
     return F.when(close.isNull(), 0).when(F.isnan(close), 1).otherwise(2)
 
 
-def price_series(prices: DataFrame) -> DataFrame:
+TIES = ("open", "high", "low", "adj_close", "volume")
+
+
+def price_series(prices: DataFrame, ties: tuple[str, ...] = TIES) -> DataFrame:
     """One row per (normalised symbol, date) of a stored price table.
 
     Rows with a null date are dropped. Among rows sharing a key the latest
     ``load_ts`` wins, then the larger close (null, then NaN, smallest); the
-    remaining columns break any further tie so the choice is deterministic.
+    columns of ``ties`` break any further tie in turn, so the choice is deterministic.
     The grouping aggregates map-side first, so repeated copies collapse before
     the shuffle.
     """
     cleaned = prices.where(F.col("date").isNotNull()).withColumn(
         "symbol", symbols.normalize(F.col("symbol"))
     )
-    rest = ["open", "high", "low", "adj_close", "volume"]
     best = F.max(
         F.struct(
             F.col("load_ts"),
             close_rank(F.col("close")).alias("_rank"),
             F.when(F.isnan("close"), None).otherwise(F.col("close")).alias("_close"),
-            *[F.col(c) for c in rest],
+            *[F.col(c) for c in ties],
             F.col("close"),
         )
     ).alias("best")

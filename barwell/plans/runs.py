@@ -131,7 +131,7 @@ def changed_keys(prices: DataFrame, batch_keys: DataFrame, stored: DataFrame) ->
 
 
 def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunConfig,
-                        work_dir: str) -> DataFrame:
+                        work_dir: str, whole_span: bool = True) -> DataFrame:
     """Recompute and merge the predictions a price merge affects; returns the rows written."""
     if cfg.scope == "batch":
         fresh = signals.ma_predictions(
@@ -143,14 +143,14 @@ def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg
         changed = changed_keys(prices, batch.select("symbol", "date"), stored)
         touched = changed.select("symbol").distinct()
         series = signals.price_series(of_symbols(prices, touched))
-        fresh = merge.predictions_around(series, changed, cfg.fast, cfg.slow, cfg.run_ts)
+        fresh = merge.predictions_around(series, changed, cfg.fast, cfg.slow, cfg.run_ts, whole_span)
     frozen = stage(spark, fresh, f"{work_dir}/predictions-batch", schemas.PREDICTIONS)
     store.predictions.merge(frozen, f"{work_dir}/predictions-staging")
     return frozen
 
 
 def merge_batch(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunConfig, work_dir: str,
-                universe: DataFrame) -> RunResult:
+                universe: DataFrame, whole_span: bool = True) -> RunResult:
     """Freeze, validate and merge a chosen batch, then refresh predictions and write the summary."""
     conformed = merge.conform_prices(batch, cfg.stamp())
     frozen = stage(spark, conformed, f"{work_dir}/batch", schemas.PRICES)
@@ -158,7 +158,7 @@ def merge_batch(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunCon
     errors = stage(spark, errors, f"{work_dir}/errors", "symbol string, error string")
     good = frozen.join(errors.select("symbol"), "symbol", "left_anti")
     store.prices.merge(good, f"{work_dir}/prices-staging")
-    refresh_predictions(spark, store, good, cfg, work_dir)
+    refresh_predictions(spark, store, good, cfg, work_dir, whole_span)
     summary = summarize(universe, good, errors)
     summary.write.mode("overwrite").parquet(f"{work_dir}/summary")
     return RunResult(
@@ -259,7 +259,8 @@ def backfill_run(spark: SparkSession, store: Store, payloads: DataFrame, request
     """Re-load the ranges of all valid backfill requests, ignoring the last stored dates.
 
     Returns the run result and the per-request report; invalid requests are
-    reported as errors and never run.
+    reported as errors and never run. Predictions between the ranges that no loaded
+    bar reaches stay as stored, as if each request had run by itself.
     """
     store.ensure()
     combined = stage(spark, combined_bars(payloads), f"{work_dir}/combined", schemas.BARS)
@@ -269,7 +270,7 @@ def backfill_run(spark: SparkSession, store: Store, payloads: DataFrame, request
     )
     batch = backfill_batch(combined, requests, settings, cfg)
     universe = batch.select("symbol").distinct()
-    return merge_batch(spark, store, batch, cfg, work_dir, universe), report
+    return merge_batch(spark, store, batch, cfg, work_dir, universe, whole_span=False), report
 
 
 def recompute_all_predictions(spark: SparkSession, store: Store, cfg: RunConfig) -> DataFrame:
