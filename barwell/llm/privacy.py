@@ -118,8 +118,6 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     # How many documents hold each term, counted over all of them by the terms' hashes.
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)), lambda w: F.xxhash64(w)))
     with_term = docs.select(F.explode(words).alias("term_hash")).groupBy("term_hash").agg(F.count("*").alias("n_term"))
-    wanted = together.select(F.xxhash64("term").alias("term_hash")).distinct()
-    with_term = with_term.join(wanted, "term_hash", "left_semi")
     total = docs.agg(F.count("*").alias("total"))
     rows = together.join(with_entity, "entity").withColumn("term_hash", F.xxhash64("term")).join(with_term, "term_hash").crossJoin(F.broadcast(total))
     known = F.log(F.col("total") / F.col("n_entity"))
