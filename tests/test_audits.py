@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter, defaultdict
 
 from barwell import jobs
 from barwell.operators import audits, merge
+from barwell.sources import tables
 from tests.conftest import data_dir
 
 MONDAY = dt.date(2024, 3, 4)
@@ -59,3 +61,25 @@ def test_predictions_between_far_changes_stay(spark):
 def test_small_slugs_are_exported_to_one_file(spark):
     exported = jobs.per_symbol_export(spark, data_dir("sf0.001"))
     assert len(exported.inputFiles()) == exported.select("slug").distinct().count()
+
+
+def test_backfill_replaces_only_the_predictions_it_reaches(spark):
+    root = data_dir("sf0.001")
+    store = jobs._after_backfill(spark, root, "backfill_test")
+    loaded = spark.read.parquet(f"{store.root.removesuffix('/store')}/run/batch")
+    changed = {(row.symbol, row.date) for row in loaded.collect()}
+    before = [(row.symbol.strip().upper(), *row[1:]) for row in tables.signal_history(spark, root).collect()]
+    known = {row[:2] for row in before}
+    dates = defaultdict(set)
+    for row in store.prices.read().where("date is not null").collect():
+        dates[row.symbol.strip().upper()].add(row.date)
+    reached = set()
+    for symbol, own in dates.items():
+        own = sorted(own)
+        for i, date in enumerate(own):
+            if (symbol, date) in changed or (symbol, date) not in known:
+                reached.update((symbol, d) for d in own[max(i - 1, 0):i + 50])
+    after = [(row.symbol.strip().upper(), *row[1:]) for row in store.predictions.read().collect()]
+    assert changed and reached
+    assert Counter(row[:2] for row in after if row[:2] in reached) == Counter(reached)
+    assert Counter(map(repr, (r for r in after if r[:2] not in reached))) == Counter(map(repr, (r for r in before if r[:2] not in reached)))
