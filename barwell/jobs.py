@@ -48,11 +48,13 @@ def _plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ranged(spark: SparkSession, root: str) -> DataFrame:
-    return planning.date_range_filter(_combined(spark, root), _plan(spark, root))
+    return runs.planned_bars(runs.landed_bars(tables.payloads(spark, root)), _plan(spark, root))
 
 
 def _batch(spark: SparkSession, root: str) -> DataFrame:
-    return planning.provider_fallback(_ranged(spark, root), tables.provider_settings(spark, root))
+    settings = tables.provider_settings(spark, root)
+    landed = runs.landed_bars(tables.payloads(spark, root), settings)
+    return planning.provider_fallback(runs.planned_bars(landed, _plan(spark, root)), settings)
 
 
 def _store(spark: SparkSession, run_dir: str, root: str, with_predictions: bool = True) -> storage.Store:

@@ -159,6 +159,35 @@ def provider_fallback(ranged: DataFrame, settings: DataFrame, key: str = "symbol
     return candidates.withColumn("_best", best).where(F.col("provider") == F.col("_best.provider")).drop("_best")
 
 
+def range_counts(combined: DataFrame, plan: DataFrame, settings: DataFrame) -> DataFrame:
+    """How many bars the winning provider has in each ``symbol, start_date, end_date`` of a plan.
+
+    Bars are counted once by date, and each range reads the running count at its two
+    ends, so no bar is copied however many ranges cover it. Ranges without bars are left out.
+    """
+    ranges = plan.where(~F.col("up_to_date")).select("symbol", "asset_class", "start_date", "end_date").distinct()
+    tried = ranges.join(bounded_broadcast(enabled_providers(settings)), "asset_class").drop("asset_class")
+    ends = F.array(
+        F.struct(F.date_sub("start_date", 1).alias("date"), F.lit(-1).alias("sign")),
+        F.struct(F.col("end_date").alias("date"), F.lit(1).alias("sign")),
+    )
+    marks = tried.select("*", F.inline(ends))
+    bars = combined.select("symbol", "provider", "date", F.lit(1).alias("bars"))
+    up_to_here = Window.partitionBy("symbol", "provider").orderBy("date").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    counted = bars.unionByName(marks, allowMissingColumns=True).withColumn(
+        "held", F.coalesce(F.sum("bars").over(up_to_here), F.lit(0))
+    )
+    per_provider = counted.where(F.col("sign").isNotNull()).groupBy(
+        "symbol", "start_date", "end_date", "priority", "provider"
+    ).agg(F.sum(F.col("sign") * F.col("held")).alias("n"))
+    best = F.min(F.struct("priority", "provider", "n")).alias("best")
+    return per_provider.where(F.col("n") > 0).groupBy("symbol", "start_date", "end_date").agg(best).select(
+        "symbol", "start_date", "end_date", "best.n"
+    )
+
+
 def provider_choice(universe: DataFrame, ranged: DataFrame, settings: DataFrame) -> DataFrame:
     """Per symbol: the winning provider and priority, its bar count and the candidate count."""
     per_provider = provider_candidates(ranged, settings).groupBy("symbol", "provider", "priority").agg(

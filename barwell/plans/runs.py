@@ -61,6 +61,27 @@ def combined_bars(payloads: DataFrame) -> DataFrame:
     return pages.combine_pages(feeds.parse_payloads(payloads))
 
 
+def landed_bars(payloads: DataFrame, settings: DataFrame | None = None) -> DataFrame:
+    """Bars of every landed fetch, before any choice between fetches.
+
+    With ``settings``, responses of providers that are nowhere enabled are not parsed.
+    """
+    parsed = feeds.parse_payloads(payloads)
+    if settings is not None:
+        enabled = planning.enabled_providers(settings).select("provider").distinct()
+        parsed = parsed.join(planning.bounded_broadcast(enabled), "provider", "left_semi")
+    return pages.surviving_bars(parsed)
+
+
+def planned_bars(landed: DataFrame, plan: DataFrame) -> DataFrame:
+    """One bar per (symbol, provider, date) inside each symbol's planned range, with its ``asset_class``.
+
+    The range comes before the choice between fetches, so a daily run aggregates
+    only the bars of its few open dates and not all landed history.
+    """
+    return pages.latest_bars(planning.date_range_filter(landed, plan), carry=("asset_class",))
+
+
 def chosen_batch(combined: DataFrame, plan: DataFrame, settings: DataFrame, key: str = "symbol") -> DataFrame:
     """The winning provider's bars inside each plan's range."""
     ranged = planning.date_range_filter(combined, plan, key)
@@ -73,11 +94,11 @@ def watchlist_plan(watchlists: DataFrame, prices: DataFrame | None, cfg: RunConf
     return planning.fetch_plan(universe, prices, cfg.today, cfg.crypto, ignore_stored=ignore_stored)
 
 
-def run_batch(combined: DataFrame, watchlists: DataFrame, settings: DataFrame, prices: DataFrame,
+def run_batch(landed: DataFrame, watchlists: DataFrame, settings: DataFrame, prices: DataFrame,
               cfg: RunConfig) -> DataFrame:
     """Bars the next daily run would submit: after the last stored date, one provider per symbol."""
     plan = watchlist_plan(watchlists, prices, cfg)
-    return chosen_batch(combined, plan, settings)
+    return planning.provider_fallback(planned_bars(landed, plan), settings)
 
 
 def summarize(universe: DataFrame, submitted: DataFrame, errors: DataFrame | None = None) -> DataFrame:
@@ -172,7 +193,7 @@ def merge_batch(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunCon
 
 def incremental_run(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
                     settings: DataFrame, cfg: RunConfig, work_dir: str,
-                    combined: DataFrame | None = None) -> RunResult:
+                    landed: DataFrame | None = None) -> RunResult:
     """Daily run for every watchlist symbol.
 
     Up-to-date symbols fetch nothing; each other symbol takes the winning
@@ -183,19 +204,19 @@ def incremental_run(spark: SparkSession, store: Store, payloads: DataFrame, watc
     store.ensure()
     universe = planning.symbol_universe(watchlists)
     prices = store.prices.read()
-    combined = combined if combined is not None else combined_bars(payloads)
-    batch = run_batch(combined, watchlists, settings, prices, cfg)
+    landed = landed if landed is not None else landed_bars(payloads, settings)
+    batch = run_batch(landed, watchlists, settings, prices, cfg)
     return merge_batch(spark, store, batch, cfg, work_dir, universe)
 
 
-def initial_load_batch(combined: DataFrame, watchlists: DataFrame, settings: DataFrame,
+def initial_load_batch(landed: DataFrame, watchlists: DataFrame, settings: DataFrame,
                        prices: DataFrame, cfg: RunConfig) -> DataFrame:
     """Full-history batch of watchlist symbols with no stored prices."""
     universe = planning.symbol_universe(watchlists)
     stored = planning.high_water_mark(prices).select("symbol")
     fresh = universe.join(stored, "symbol", "left_anti")
     plan = planning.fetch_plan(fresh, None, cfg.today, cfg.crypto)
-    return chosen_batch(combined, plan, settings)
+    return planning.provider_fallback(planned_bars(landed, plan), settings)
 
 
 def initial_history_load(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
@@ -203,7 +224,7 @@ def initial_history_load(spark: SparkSession, store: Store, payloads: DataFrame,
     """First load of full history for watchlist symbols that have no stored prices."""
     store.ensure()
     universe = planning.symbol_universe(watchlists)
-    batch = initial_load_batch(combined_bars(payloads), watchlists, settings, store.prices.read(), cfg)
+    batch = initial_load_batch(landed_bars(payloads, settings), watchlists, settings, store.prices.read(), cfg)
     return merge_batch(spark, store, batch, cfg, work_dir, universe)
 
 
@@ -241,11 +262,11 @@ def backfill_report(combined: DataFrame, requests: DataFrame, settings: DataFram
     """
     checked = planning.validate_backfill_requests(requests)
     plan = planning.request_plan(checked, cfg.today, cfg.crypto)
-    per_request = chosen_batch(combined, plan, settings, key="request_id")
-    counts = per_request.groupBy("request_id").agg(F.count(F.lit(1)).cast("bigint").alias("n"))
+    counts = planning.range_counts(combined, plan, settings).withColumnRenamed("end_date", "_end")
     ok = F.col("status") == "ok"
     n = F.coalesce(F.col("n"), F.lit(0))
-    return checked.join(counts, "request_id", "left").select(
+    ranged = checked.withColumn("_end", F.coalesce("end_date", F.lit(cfg.today.isoformat()).cast("date")))
+    return ranged.join(counts, ["symbol", "start_date", "_end"], "left").select(
         "request_id", "symbol",
         F.when(ok, "completed").otherwise("error").alias("status"),
         F.when(ok, n).cast("bigint").alias("prices"),
@@ -363,19 +384,18 @@ def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watch
     if first_day is None:
         last = last_run_day(store.prices.read())
         first_day = last + dt.timedelta(days=1) if last is not None else cfg.today
-    parsed = feeds.parse_payloads(payloads)
-    landed = landed_by_day(parsed)
+    landed = landed_bars(payloads, settings).withColumn("landed_on", dates.utc_date(F.col("fetched_at")))
     landed.write.mode("overwrite").parquet(f"{work_dir}/landed")
-    combined_all = spark.read.schema(landed.schema).parquet(f"{work_dir}/landed")
+    landed_all = spark.read.schema(landed.schema).parquet(f"{work_dir}/landed")
     out = spark.createDataFrame([], SUMMARY_BY_DAY)
     day = first_day
     while day <= cfg.today:
         day_cfg = dataclasses.replace(
             cfg, today=day, run_ts=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
         )
-        visible = latest_visible(combined_all, day)
+        visible = landed_all.where(F.col("landed_on") <= F.lit(day.isoformat()).cast("date"))
         result = incremental_run(spark, store, payloads, watchlists, settings, day_cfg,
-                                 f"{work_dir}/day-{day.isoformat()}", combined=visible)
+                                 f"{work_dir}/day-{day.isoformat()}", landed=visible)
         out = out.unionByName(
             result.summary.withColumn("run_date", F.lit(day.isoformat()).cast("date")).select(
                 "run_date", "symbol", "prices", "predictions", "error"
@@ -383,14 +403,3 @@ def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watch
         )
         day += dt.timedelta(days=1)
     return out
-
-
-def landed_by_day(parsed: DataFrame) -> DataFrame:
-    """Surviving bars of every fetch tagged with the UTC day they landed."""
-    return pages.surviving_bars(parsed).withColumn("landed_on", dates.utc_date(F.col("fetched_at")))
-
-
-def latest_visible(landed: DataFrame, day: dt.date) -> DataFrame:
-    """Combined bars as of the end of ``day``: only fetches landed by then compete."""
-    visible = landed.where(F.col("landed_on") <= F.lit(day.isoformat()).cast("date"))
-    return pages.latest_bars(visible)

@@ -154,17 +154,27 @@ class Table:
         remove_own(self.spark, staging)
         return rows
 
-    def replace_rows(self, keys: DataFrame, rows: DataFrame, staging: str) -> None:
-        """Remove stored rows at ``keys`` (symbol, date column) and add ``rows``, in touched years."""
+    def differing_years(self, old: DataFrame, new: DataFrame) -> list[int]:
+        """Years in which two sets of rows differ in more than their load stamps."""
+        columns = [c for c in self.columns if c != "load_ts"]
+        both = old.select(*columns, F.lit(1).alias("_n")).unionByName(new.select(*columns, F.lit(-1).alias("_n")))
+        return self.years_of(both.groupBy(*columns).agg(F.sum("_n").alias("_n")).where(F.col("_n") != 0))
+
+    def replace_rows(self, old: DataFrame, rows: DataFrame, staging: str) -> None:
+        """Put ``rows`` in the place of ``old``, all stored rows of some symbols.
+
+        Only years in which the two differ are rewritten; in the others the stored
+        rows stay with their load stamps.
+        """
         date_col = self.spec.date_col
-        touched = keys.select(date_col).unionByName(rows.select(date_col))
-        years = self.years_of(touched)
+        years = self.differing_years(old, rows)
         if not years:
             return
         current = self.read(years).withColumn("_key", symbols.normalize(F.col("symbol")))
-        drop = keys.select(symbols.normalize(F.col("symbol")).alias("_key"), date_col).distinct()
+        drop = old.select(symbols.normalize(F.col("symbol")).alias("_key"), date_col).distinct()
         kept = current.join(drop, ["_key", date_col], "left_anti").select(*self.columns)
-        self.write_years(kept.unionByName(rows.select(*self.columns)), staging)
+        fresh = rows.select(*self.columns).where(F.year(date_col).isin(years))
+        self.write_years(kept.unionByName(fresh), staging)
         remove_own(self.spark, staging)
 
 

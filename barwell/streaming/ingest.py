@@ -150,9 +150,7 @@ class PriceIngest:
         merge.check_batch(frozen, "date")
         rebuilt = merge.upsert(runs.of_symbols(self.base.prices.read(), touched), frozen, "date")
         current = runs.of_symbols(self.store.prices.read(), touched)
-        self.store.prices.replace_rows(
-            current.select("symbol", "date"), rebuilt, f"{self.work_dir}/batches/{batch_id}/prices-staging"
-        )
+        self.store.prices.replace_rows(current, rebuilt, f"{self.work_dir}/batches/{batch_id}/prices-staging")
         return frozen
 
     def write_predictions(self, touched: DataFrame, frozen: DataFrame, batch_id: int) -> None:
@@ -177,9 +175,7 @@ class PriceIngest:
         rows = stage(self.spark, kept.unionByName(fresh), f"{self.work_dir}/batches/{batch_id}/predictions",
                      schemas.PREDICTIONS)
         current = runs.of_symbols(self.store.predictions.read(), touched)
-        self.store.predictions.replace_rows(
-            current.select("symbol", "as_of"), rows, f"{self.work_dir}/batches/{batch_id}/predictions-staging"
-        )
+        self.store.predictions.replace_rows(current, rows, f"{self.work_dir}/batches/{batch_id}/predictions-staging")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         touched = self.write_state(batch, batch_id)

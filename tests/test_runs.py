@@ -88,7 +88,7 @@ def test_rerun_after_stop_between_writes_equals_clean_run(spark, root):
     runs.incremental_run(spark, clean, payloads, watchlists, settings, CFG, f"{work}/run")
 
     crashed, work2 = _seeded(spark, root)
-    batch = runs.run_batch(runs.combined_bars(payloads), watchlists, settings, crashed.prices.read(), CFG)
+    batch = runs.run_batch(runs.landed_bars(payloads), watchlists, settings, crashed.prices.read(), CFG)
     frozen = crashed.prices.read().limit(0).unionByName(merge.conform_prices(batch, CFG.stamp()))
     frozen = frozen.checkpoint(eager=True)
     crashed.prices.merge(frozen, f"{work2}/prices-staging")
@@ -113,6 +113,21 @@ def test_backfill_equals_requests_merged_one_after_another(spark, root):
     assert_same_rows(_rows(store.prices.read()), _rows(expected))
 
 
+def test_backfill_report_counts_each_request_as_a_batch_of_its_own(spark, root):
+    payloads, _, settings = _inputs(spark, root)
+    requests = tables.backfill_requests(spark, root)
+    combined = runs.combined_bars(payloads)
+    checked = planning.validate_backfill_requests(requests)
+    batches = runs.chosen_batch(
+        combined, planning.request_plan(checked, CFG.today, CFG.crypto), settings, key="request_id"
+    )
+    loaded = {r["request_id"]: r["count"] for r in batches.groupBy("request_id").count().collect()}
+    report = runs.backfill_report(combined, requests, settings, CFG).collect()
+    assert len(report) == requests.count() and loaded
+    for row in report:
+        assert row["prices"] == (loaded.get(row["request_id"], 0) if row["status"] == "completed" else None)
+
+
 def test_batch_scope_uses_the_batch_alone(spark, root):
     store, work = _seeded(spark, root)
     cfg = dataclasses.replace(CFG, scope="batch")
