@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from barwell.functions import symbols
 from barwell.operators import planning, signals
 
+# Lists that share a symbol and window lengths and are served by one task, about.
+LISTS_PER_PART = 500
+
 
 def provider_coverage(combined: DataFrame) -> DataFrame:
     """Per symbol and provider: landed bar dates, their span and the latest fetch."""
@@ -116,21 +119,29 @@ def watchlist_signals(watchlists: DataFrame, series: DataFrame, lineage: DataFra
     """Signals of every valid watchlist's symbols under the list's own window lengths.
 
     The windows run once per distinct (symbol, fast, slow), however many lists
-    share those settings; only the final join fans rows out to the lists.
+    share those settings; only the final join fans rows out to the lists. There, the
+    lists that share a setting are dealt into parts of about ``LISTS_PER_PART``, as a
+    popular symbol's output is far larger than its input.
     """
     valid = lineage.where(F.col("valid")).select("list_id", "fast", "slow", "model_version")
     members = watchlists.where(F.col("symbols").isNotNull()).select(
         "list_id", F.explode(symbols.symbol_items(F.col("symbols"))).alias("symbol")
     ).join(valid, "list_id")
-    settings = members.select("symbol", "fast", "slow").distinct()
+    settings = members.groupBy("symbol", "fast", "slow").agg(
+        F.ceil(F.count(F.lit(1)) / LISTS_PER_PART).cast("int").alias("parts")
+    )
     targets = settings.select(
-        F.struct("fast", "slow").alias("target"), "symbol", "fast", "slow"
+        F.struct("fast", "slow", "parts").alias("target"), "symbol", "fast", "slow"
     )
     scored = signals.signals_for_lengths(series, targets).select(
         "symbol", F.col("target.fast").alias("fast"), F.col("target.slow").alias("slow"),
+        F.explode(F.sequence(F.lit(0), F.col("target.parts") - 1)).alias("part"),
         "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal",
     )
-    return members.join(scored, ["symbol", "fast", "slow"]).select(
+    dealt = members.join(settings, ["symbol", "fast", "slow"]).withColumn(
+        "part", F.pmod(F.xxhash64("list_id"), F.col("parts")).cast("int")
+    )
+    return dealt.join(scored, ["symbol", "fast", "slow", "part"]).select(
         "list_id", "symbol", "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal", "model_version",
     )
 

@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from barwell import jobs
 from barwell.functions import symbols
-from barwell.operators import planning, signals
+from barwell.operators import planning, reports, signals
 from barwell.sources import tables
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import data_dir
 
 
+def test_lists_dealt_into_parts_get_the_same_signals(spark, monkeypatch):
+    root = data_dir("sf0.001")
+    whole = spark_rows(jobs.watchlist_signals(spark, root))[1]
+    monkeypatch.setattr(reports, "LISTS_PER_PART", 1)
+    assert_same_rows(spark_rows(jobs.watchlist_signals(spark, root))[1], whole)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_watchlist_signals_match_per_list_windows(spark, folder):
     root = data_dir(folder)
