@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barwell.llm import bpe, licenses, packing, privacy, quality, repeats, secrets, simhash, sketches, texts, toxicity
+from barwell.llm import (
+    bpe, licenses, mixing, packing, privacy, quality, repeats, resampling, secrets, simhash, sketches, texts, toxicity)
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 
@@ -79,3 +80,14 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     return rows.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         (~quality.passes("base")).alias("base_failed"), quality.passes("v2").alias("kept"), "failures")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a curriculum takes of every document, and when, in training order."""
+    return mixing.mix(texts.documents(spark, root))
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and the tenth drawn by that."""
+    drawn = resampling.resample(texts.documents(spark, root), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
