@@ -131,6 +131,10 @@ def digest_text(spans: Column, kinds: tuple[str, ...]) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
+def count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == KINDS.index(kind))).cast("long")
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id, n_email, n_ip, n_card, n_phone, base_spans, spans`` of every document.
 
@@ -145,6 +149,6 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     terms = near.join(revealing, ["entity", "term"], "left_semi").groupBy("doc_id").agg(
         F.collect_set(F.struct("start", F.lit(len(KINDS)).alias("kind"), "end")).alias("terms"))
     rows = found.select("doc_id", "spans").join(terms, "doc_id", "left")
-    counts = [F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(KINDS)]
+    counts = [count_of(kind).alias(f"n_{kind}") for kind in KINDS]
     every = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN))))
     return rows.select("doc_id", *counts, digest_text(F.col("spans"), KINDS).alias("base_spans"), digest_text(every, (*KINDS, TERM)).alias("spans"))

@@ -101,17 +101,32 @@ def pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def key_kind(run: str) -> int | None:
+    """The number of the kind of key that a whole run encodes; none if it does not parse."""
+    data = decoded(run)
+    return 4 if is_der_key(data) else 5 if is_ssh_key(data) else None
+
+
+def encoded_keys(run: str, start: int) -> list[tuple[int, int, int]]:
+    """(start, number of the kind, end) of the keys in a run that begins at ``start`` of its text.
+
+    A run may take in a word at the start of the next line. Where the whole is no key, it is
+    tried without its last line, and then each line by itself.
+    """
+    lines = [(m.start(), m.end()) for m in re.finditer(r"[^\r\n]+", run)]
+    for end in (len(run), lines[-2][1] if len(lines) > 1 else 0):
+        if kind := key_kind(run[:end]):
+            return [(start, kind, start + end)]
+    return [(start + first, kind, start + end) for first, end in lines if (kind := key_kind(run[first:end]))]
+
+
 def confirmed_spans(text: str) -> list[tuple[int, int, int]]:
     """(start, number of the kind, end) of signed tokens and encoded keys that parse."""
     found = []
     if "eyJ" in text:
         found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1])]
     for m in ENCODED.finditer(text):
-        data = decoded(m[0])
-        if is_der_key(data):
-            found.append((m.start(), 4, m.end()))
-        elif is_ssh_key(data):
-            found.append((m.start(), 5, m.end()))
+        found += encoded_keys(m[0], m.start())
     return found
 
 
