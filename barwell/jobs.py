@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from barwell import schemas, session
 from barwell.functions import symbols
 from barwell.operators import audits, merge, pages, payloads as landing, planning, reports, signals
-from barwell.plans import runs, store as storage
+from barwell.plans import landed, runs, store as storage
 from barwell.sources import feeds, tables
+from barwell.streaming.bars import LandedBars, landed_files
 
 CONFIG = runs.RunConfig()
 SCAN_SYMBOL = "BTC-USD"
@@ -31,6 +32,14 @@ def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return feeds.parse_payloads(tables.payloads(spark, root))
 
 
+def _distinct(spark: SparkSession, root: str, *providers: str) -> DataFrame:
+    """Landed responses without exact repeats, of some providers or all."""
+    placed = tables.placed_payloads(spark, root)
+    if providers:
+        placed = placed.where(F.col("provider").isin(*providers))
+    return landed.distinct_responses(placed, session.new_run_dir(spark, "distinct_responses"))
+
+
 def _combined(spark: SparkSession, root: str, keep_source: bool = False) -> DataFrame:
     return pages.combine_pages(_parsed(spark, root), keep_source)
 
@@ -69,7 +78,7 @@ def _store(spark: SparkSession, run_dir: str, root: str, with_predictions: bool
 
 def _feed(provider: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return feeds.feed_bars(tables.payloads(spark, root), provider)
+        return feeds.bars(feeds.parse_payloads(_distinct(spark, root, provider)))
 
     job.__name__ = f"{provider}_bars"
     job.__doc__ = f"Bars of the landed {provider} responses, one row per valid record."
@@ -86,7 +95,7 @@ binance_bars = _feed(feeds.BINANCE)
 
 def landed_bars(spark: SparkSession, root: str) -> DataFrame:
     """All bars of all six feeds, before any choice between fetches or providers."""
-    return feeds.feed_bars(tables.payloads(spark, root))
+    return feeds.bars(feeds.parse_payloads(_distinct(spark, root)))
 
 
 def combine_pages(spark: SparkSession, root: str) -> DataFrame:
@@ -107,7 +116,7 @@ def drop_malformed_bars(spark: SparkSession, root: str) -> DataFrame:
 def bad_record_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every dropped record, written to a quarantine table and read back."""
     run_dir = session.new_run_dir(spark, "quarantine")
-    rows = landing.bad_record_quarantine(_parsed(spark, root))
+    rows = landing.bad_record_quarantine(feeds.parse_payloads(_distinct(spark, root)))
     rows.write.mode("errorifexists").parquet(f"{run_dir}/quarantine")
     return spark.read.schema(rows.schema).parquet(f"{run_dir}/quarantine")
 
@@ -124,7 +133,9 @@ def coerce_volume(spark: SparkSession, root: str) -> DataFrame:
 
 def field_defaults(spark: SparkSession, root: str) -> DataFrame:
     """Absent fields and survival of each Alpha Vantage day entry."""
-    return landing.field_defaults(_parsed(spark, root))
+    return landing.field_defaults(
+        feeds.parse_payloads(_distinct(spark, root, feeds.ALPHAVANTAGE_CRYPTO, feeds.ALPHAVANTAGE_EQUITY))
+    )
 
 
 def adj_close_fallback(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +145,7 @@ def adj_close_fallback(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Distinct landed responses."""
-    return landing.dedup_payloads(tables.payloads(spark, root))
+    return _distinct(spark, root)
 
 
 def provider_coverage(spark: SparkSession, root: str) -> DataFrame:
@@ -414,26 +425,25 @@ def affected_prediction_rows(spark: SparkSession, root: str) -> DataFrame:
     return merge.affected_rows(series, changed, CONFIG.reach)
 
 
-def incremental_run(spark: SparkSession, root: str) -> DataFrame:
-    """The prediction table after a daily run over all watchlist symbols."""
-    run_dir = session.new_run_dir(spark, "incremental_run")
-    st = _store(spark, run_dir, root)
-    runs.incremental_run(
-        spark, st, tables.payloads(spark, root), tables.watchlists(spark, root),
+def _after_daily_run(spark: SparkSession, root: str, name: str) -> runs.RunResult:
+    """A daily run on the table of landed bars, which parses only what landed since it was last extended."""
+    run_dir = session.new_run_dir(spark, name)
+    table = LandedBars(spark, f"{run_dir}/landed")
+    table.extend(landed_files(root))
+    return runs.incremental_run(
+        spark, _store(spark, run_dir, root), table.bars(), tables.watchlists(spark, root),
         tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
     )
-    return st.predictions.read()
+
+
+def incremental_run(spark: SparkSession, root: str) -> DataFrame:
+    """The prediction table after a daily run over all watchlist symbols."""
+    return _after_daily_run(spark, root, "incremental_run").store.predictions.read()
 
 
 def multi_symbol_run(spark: SparkSession, root: str) -> DataFrame:
     """Per-symbol counts or errors of a daily run over all watchlist symbols."""
-    run_dir = session.new_run_dir(spark, "multi_symbol_run")
-    st = _store(spark, run_dir, root)
-    result = runs.incremental_run(
-        spark, st, tables.payloads(spark, root), tables.watchlists(spark, root),
-        tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
-    )
-    return result.summary
+    return _after_daily_run(spark, root, "multi_symbol_run").summary
 
 
 def _after_backfill(spark: SparkSession, root: str, name: str) -> storage.Store:

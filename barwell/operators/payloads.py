@@ -6,17 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwell.functions import dates, numbers
-from barwell.schemas import PAYLOAD_COLUMNS
 from barwell.sources import feeds
 
 REASONS = ("ok", "status", "no_series", "no_bars")
 
 
-def dedup_payloads(payloads: DataFrame) -> DataFrame:
-    """One row per distinct landed response, comparing all six columns."""
-    return payloads.select(*PAYLOAD_COLUMNS).dropDuplicates()
-
-
 def classified(parsed: DataFrame) -> DataFrame:
     """One row per distinct response with record counts and its usability reason.
 
@@ -61,18 +55,10 @@ def drop_malformed_bars(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_records(parsed: DataFrame) -> DataFrame:
-    """Records of distinct responses: repeats of a response count once."""
-    records = feeds.explode_records(parsed).where(F.col("position").isNotNull())
-    return records.dropDuplicates([*feeds.IDENTITY, "position"])
-
-
 def bad_record_quarantine(parsed: DataFrame) -> DataFrame:
     """Every record a feed reader drops, by its 1-based place in its response."""
     rejected = feeds.explode_records(parsed).where(F.col("position").isNotNull() & ~F.col("kept"))
-    return rejected.dropDuplicates([*feeds.IDENTITY, "position"]).select(
-        "symbol", "provider", "page", "fetched_at", "position", "date_text"
-    )
+    return rejected.select("symbol", "provider", "page", "fetched_at", "position", "date_text")
 
 
 def bar_dates(parsed: DataFrame) -> DataFrame:
@@ -98,7 +84,7 @@ def volume_texts(parsed: DataFrame) -> DataFrame:
 
 def field_defaults(parsed: DataFrame) -> DataFrame:
     """Per Alpha Vantage day entry: expected fields absent and whether the entry survives."""
-    entries = distinct_records(parsed).where(
+    entries = feeds.explode_records(parsed).where(
         F.col("provider").isin(feeds.ALPHAVANTAGE_CRYPTO, feeds.ALPHAVANTAGE_EQUITY)
         & F.coalesce(F.col("entry_ok"), F.lit(False))
     )

@@ -160,9 +160,10 @@ def provider_fallback(ranged: DataFrame, settings: DataFrame, key: str = "symbol
 
 
 def range_counts(combined: DataFrame, plan: DataFrame, settings: DataFrame) -> DataFrame:
-    """How many bars the winning provider has in each ``symbol, start_date, end_date`` of a plan.
+    """The winning provider in each ``symbol, start_date, end_date`` of a plan, and its bars there.
 
-    Bars are counted once by date, and each range reads the running count at its two
+    ``n`` counts them, and ``first`` and ``last`` are their places among all bars of the symbol
+    and provider by date. Bars are counted once by date, and each range reads the running count at its two
     ends, so no bar is copied however many ranges cover it. Ranges without bars are left out.
     """
     ranges = plan.where(~F.col("up_to_date")).select("symbol", "asset_class", "start_date", "end_date").distinct()
@@ -181,13 +182,40 @@ def range_counts(combined: DataFrame, plan: DataFrame, settings: DataFrame) -> D
     )
     per_provider = counted.where(F.col("sign").isNotNull()).groupBy(
         "symbol", "start_date", "end_date", "priority", "provider"
-    ).agg(F.sum(F.col("sign") * F.col("held")).alias("n"))
-    best = F.min(F.struct("priority", "provider", "n")).alias("best")
-    return per_provider.where(F.col("n") > 0).groupBy("symbol", "start_date", "end_date").agg(best).select(
-        "symbol", "start_date", "end_date", "best.n"
+    ).agg(F.min("held").alias("before"), F.max("held").alias("last"))
+    n = F.col("last") - F.col("before")
+    best = F.min(F.struct("priority", "provider", n.alias("n"), (F.col("before") + 1).alias("first"), "last")).alias("best")
+    return per_provider.where(n > 0).groupBy("symbol", "start_date", "end_date").agg(best).select(
+        "symbol", "start_date", "end_date", "best.provider", "best.n", "best.first", "best.last"
     )
 
 
+def latest_ranges(ranges: DataFrame) -> DataFrame:
+    """``symbol, provider, place, order``: the greatest ``order`` of the ranges that hold each place.
+
+    ``ranges`` go from ``first`` to ``last``. Two blocks of the greatest power of two that fits
+    cover a range, so equal blocks of many ranges become one row before anything else.
+    Blocks are then halved down to single places, and equal halves become one row again. The work
+    grows with the places of a series, however many ranges overlap.
+    """
+    level = F.floor(F.log2(F.col("last") - F.col("first") + 1)).cast("int")
+    starts = F.array(F.col("first"), F.col("last") + 1 - F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level")))
+    key = ["symbol", "provider", "level", "place"]
+    order = F.max("order").alias("order")
+    longest = ranges.agg(F.max(level)).first()[0] or 0
+    blocks = ranges.withColumn("level", level).select("symbol", "provider", "level", "order", F.explode(starts).alias("place"))
+    # One exchange by series serves all the halving below.
+    blocks = blocks.groupBy(*key).agg(order).repartition("symbol", "provider")
+    for size in range(longest, 0, -1):
+        here, place = F.col("level") == size, F.col("place")
+        halves = F.when(here, F.array(place, place + (1 << (size - 1)))).otherwise(F.array(place))
+        blocks = blocks.select(
+            "symbol", "provider", F.when(here, size - 1).otherwise(F.col("level")).alias("level"), "order",
+            F.explode(halves).alias("place"),
+        ).groupBy(*key).agg(order)
+    return blocks.drop("level")
+
+
 def provider_choice(universe: DataFrame, ranged: DataFrame, settings: DataFrame) -> DataFrame:
     """Per symbol: the winning provider and priority, its bar count and the candidate count."""
     per_provider = provider_candidates(ranged, settings).groupBy("symbol", "provider", "priority").agg(

@@ -191,12 +191,12 @@ def merge_batch(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunCon
     )
 
 
-def incremental_run(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
-                    settings: DataFrame, cfg: RunConfig, work_dir: str,
-                    landed: DataFrame | None = None) -> RunResult:
+def incremental_run(spark: SparkSession, store: Store, landed: DataFrame, watchlists: DataFrame,
+                    settings: DataFrame, cfg: RunConfig, work_dir: str) -> RunResult:
     """Daily run for every watchlist symbol.
 
-    Up-to-date symbols fetch nothing; each other symbol takes the winning
+    ``landed`` has the bars of landed fetches, from ``landed_bars`` or from a kept table of
+    them, which spares a run from parsing what earlier runs have parsed. Up-to-date symbols fetch nothing; each other symbol takes the winning
     provider's bars after its last stored date. The batch is frozen before any
     write, merged into prices, and the affected predictions are recomputed
     and merged. The run summary is written beside the batch.
@@ -204,7 +204,6 @@ def incremental_run(spark: SparkSession, store: Store, payloads: DataFrame, watc
     store.ensure()
     universe = planning.symbol_universe(watchlists)
     prices = store.prices.read()
-    landed = landed if landed is not None else landed_bars(payloads, settings)
     batch = run_batch(landed, watchlists, settings, prices, cfg)
     return merge_batch(spark, store, batch, cfg, work_dir, universe)
 
@@ -244,13 +243,20 @@ def backfill_batch(combined: DataFrame, requests: DataFrame, settings: DataFrame
 
     Each request picks its own provider over its own range; where requests
     share a date, the later request (by ``requested_at``, then id) wins, which
-    is what merging them in order leaves behind.
+    is what merging them in order leaves behind. Of the requests that take the same
+    provider only the latest counts on a date, so each bar meets one row.
     """
-    plan = backfill_requests_plan(requests, cfg).withColumn("_order", F.struct("requested_at", "request_id"))
-    ranged = planning.date_range_filter(combined, plan, key="request_id", carry=["_order"])
-    per_request = planning.provider_fallback(ranged, settings, key="request_id")
-    latest = F.max(F.struct("_order", *schemas.BAR_COLUMNS)).alias("b")
-    return per_request.groupBy("symbol", "date").agg(latest).select(
+    plan = backfill_requests_plan(requests, cfg)
+    held = planning.range_counts(combined, plan, settings)
+    ranges = plan.join(held, ["symbol", "start_date", "end_date"]).select(
+        "symbol", "provider", "first", "last", F.struct("requested_at", "request_id").alias("order")
+    )
+    place = F.row_number().over(Window.partitionBy("symbol", "provider").orderBy("date")).cast("bigint")
+    loaded = combined.withColumn("place", place).join(
+        planning.latest_ranges(ranges), ["symbol", "provider", "place"]
+    )
+    latest = F.max(F.struct("order", *schemas.BAR_COLUMNS)).alias("b")
+    return loaded.groupBy("symbol", "date").agg(latest).select(
         *[F.col(f"b.{c}").alias(c) for c in schemas.BAR_COLUMNS]
     )
 
@@ -266,7 +272,7 @@ def backfill_report(combined: DataFrame, requests: DataFrame, settings: DataFram
     ok = F.col("status") == "ok"
     n = F.coalesce(F.col("n"), F.lit(0))
     ranged = checked.withColumn("_end", F.coalesce("end_date", F.lit(cfg.today.isoformat()).cast("date")))
-    return ranged.join(counts, ["symbol", "start_date", "_end"], "left").select(
+    return ranged.join(counts.drop("provider"), ["symbol", "start_date", "_end"], "left").select(
         "request_id", "symbol",
         F.when(ok, "completed").otherwise("error").alias("status"),
         F.when(ok, n).cast("bigint").alias("prices"),
@@ -394,8 +400,8 @@ def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watch
             cfg, today=day, run_ts=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
         )
         visible = landed_all.where(F.col("landed_on") <= F.lit(day.isoformat()).cast("date"))
-        result = incremental_run(spark, store, payloads, watchlists, settings, day_cfg,
-                                 f"{work_dir}/day-{day.isoformat()}", landed=visible)
+        result = incremental_run(spark, store, visible, watchlists, settings, day_cfg,
+                                 f"{work_dir}/day-{day.isoformat()}")
         out = out.unionByName(
             result.summary.withColumn("run_date", F.lit(day.isoformat()).cast("date")).select(
                 "run_date", "symbol", "prices", "predictions", "error"

@@ -34,6 +34,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def complete_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path`` whose write was committed, in order."""
+    fs, hpath = _fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(hpath) if status.isDirectory()]
+    return sorted(name for name in names if exists(spark, f"{path}/{name}/_SUCCESS"))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging); never called on input paths."""
     fs, hpath = _fs(spark, path)

@@ -389,12 +389,6 @@ def bar_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def distinct_bars(parsed: DataFrame) -> DataFrame:
-    """Bars of distinct landed responses: exact repeats of a response count once."""
-    return bar_rows(parsed).dropDuplicates([*IDENTITY, "position"])
-
-
-def feed_bars(payloads: DataFrame, provider: str | None = None) -> DataFrame:
-    """Bars of one feed (or all six when ``provider`` is None), one row per kept record."""
-    source = payloads if provider is None else payloads.where(F.col("provider") == provider)
-    return distinct_bars(parse_payloads(source)).select(*BAR_COLUMNS)
+def bars(parsed: DataFrame) -> DataFrame:
+    """One row per kept record of each response; a response given twice counts twice."""
+    return bar_rows(parsed).select(*BAR_COLUMNS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barwell import schemas
 
@@ -21,6 +22,12 @@ def payloads(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "payloads")
 
 
+def placed_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses with ``place``: the file and row that hold them."""
+    place = F.struct("_metadata.file_path", "_metadata.row_index").alias("place")
+    return payloads(spark, root).select("*", place)
+
+
 def price_bars(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "price_bars")
 

@@ -6,10 +6,9 @@ writes. Neither job keeps keyed state in the streaming engine: the state is
 in tables, so results do not depend on micro-batch boundaries, restarts or
 replays of the same batch.
 
-* ``PriceIngest`` appends each batch's parsed bars and failed pages to state
-  tables partitioned by symbol bucket and batch id (a replayed batch
-  overwrites its own partitions, and a batch reads only its symbols' buckets), then, for the symbols the batch touched, re-chooses the provider
-  over all landed bars from the default start to today and rebuilds those
+* ``PriceIngest`` adds each batch's bars to the compact table of landed bars
+  (``barwell.streaming.bars``), then, for the symbols the batch touched, re-chooses
+  the provider over their bars from the default start to today and rebuilds those
   symbols' prices and predictions from the base tables. Late and revised bars
   therefore replace stored ones, and a stop between the price and the
   prediction write is finished by the replay.
@@ -21,58 +20,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from barwell import schemas, session
 from barwell.functions import dates, symbols
-from barwell.operators import merge, pages, payloads as landing, planning, signals
+from barwell.operators import merge, payloads as landing, planning, signals
 from barwell.plans import runs
 from barwell.plans.store import Store, exists, stage
 from barwell.sources import feeds, tables
+from barwell.streaming.bars import LandedBars, landed_files, payload_stream
 
 BATCH = "batch_id"
-BUCKET = "bucket"
-# Hash buckets of the streaming state; a micro-batch reads only its symbols' buckets.
-STATE_BUCKETS = 32
 
 
-def landed_files(root: str) -> str:
-    """Glob of the payload files of a data folder: the table and any later-landed files."""
-    return f"{root.rstrip('/')}/payloads*.parquet"
-
-
-def payload_stream(spark: SparkSession, source: str, files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(schemas.PAYLOADS)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(source)
-
-
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int, by_bucket: bool = False) -> None:
-    """Write one micro-batch's rows under its own partition; a replay replaces it.
-
-    With ``by_bucket`` the rows are also partitioned by a hash bucket of the
-    symbol, so later reads of a few symbols prune to their buckets.
-    """
-    out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
-    columns = [BATCH]
-    if by_bucket:
-        out = out.withColumn(BUCKET, symbol_bucket(F.col("symbol")))
-        columns = [BUCKET, BATCH]
+def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's rows under its own partition; a replay replaces it."""
     (
-        out.sortWithinPartitions("symbol")
+        df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*columns)
+        .partitionBy(BATCH)
         .parquet(path)
     )
 
 
-def symbol_bucket(symbol) -> F.Column:
-    """Hash bucket of a normalised symbol for state partitioning."""
-    return F.pmod(F.xxhash64(symbol), F.lit(STATE_BUCKETS)).cast("int")
-
-
 class PriceIngest:
     """Keeps the price and prediction tables current as responses land.
 
@@ -89,8 +59,7 @@ class PriceIngest:
         self.cfg = cfg
         self.store = Store(spark, f"{self.work_dir}/current")
         self.base = Store(spark, f"{self.work_dir}/base")
-        self.bars_path = f"{self.work_dir}/state/bars"
-        self.failures_path = f"{self.work_dir}/state/failures"
+        self.landed = LandedBars(spark, f"{self.work_dir}/landed")
         self.checkpoint = f"{self.work_dir}/checkpoint"
 
     def setup(self, prices: DataFrame, predictions: DataFrame) -> None:
@@ -107,37 +76,17 @@ class PriceIngest:
 
     # Steps of one micro-batch, in order.
     def write_state(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Append the batch's bars and failed pages to the landed state; returns touched symbols."""
+        """Add the batch's bars to those landed before; returns touched symbols."""
         parsed = feeds.parse_payloads(batch)
-        _write_batch_partition(feeds.bar_rows(parsed), self.bars_path, batch_id, by_bucket=True)
-        _write_batch_partition(pages.failed_pages(parsed), self.failures_path, batch_id, by_bucket=True)
+        self.landed.add(parsed, batch_id)
         universe = planning.symbol_universe(self.watchlists).select("symbol")
         touched = parsed.select("symbol").distinct().join(universe, "symbol")
         return stage(self.spark, touched, f"{self.work_dir}/batches/{batch_id}/touched", "symbol string")
 
     def chosen(self, touched: DataFrame) -> DataFrame:
         """The chosen provider's bars of touched symbols over everything landed so far."""
-        buckets = [r[0] for r in touched.select(symbol_bucket(F.col("symbol"))).distinct().collect()]
-        template = feeds.parse_payloads(self.spark.createDataFrame([], schemas.PAYLOADS))
-
-        def state(path: str, rows: DataFrame) -> DataFrame:
-            schema = T.StructType([
-                *rows.schema.fields, T.StructField(BUCKET, T.IntegerType()), T.StructField(BATCH, T.LongType()),
-            ])
-            return (
-                self.spark.read.schema(schema).parquet(path).where(F.col(BUCKET).isin(buckets))
-                .drop(BATCH, BUCKET).join(touched, "symbol", "left_semi")
-            )
-
-        bars = state(self.bars_path, feeds.bar_rows(template))
-        failures = state(self.failures_path, pages.failed_pages(template))
-        failures = failures.groupBy(*pages.FETCH).agg(F.min("failed_page").alias("failed_page"))
-        surviving = bars.join(failures, pages.FETCH, "left").where(
-            F.col("failed_page").isNull() | (F.col("page") <= F.col("failed_page"))
-        )
-        combined = pages.latest_bars(surviving.drop("failed_page"))
         plan = planning.fetch_plan(touched, None, self.cfg.today, self.cfg.crypto, ignore_stored=True)
-        return runs.chosen_batch(combined, plan, self.settings)
+        return planning.provider_fallback(runs.planned_bars(self.landed.bars(touched), plan), self.settings)
 
     def write_prices(self, touched: DataFrame, batch_id: int) -> DataFrame:
         """Rebuild touched symbols' prices: base rows merged with the chosen batch."""

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from barwell.operators import pages, payloads as landing
+from barwell.plans import landed
 from barwell.sources import feeds
 
 TS = dt.datetime(2024, 1, 3, 22, 0, 0)
@@ -38,7 +41,7 @@ def _payloads(spark, rows):
 
 def _bars(spark, provider, body, status=200, symbol=" aapl "):
     df = _payloads(spark, [(symbol, provider, 1, status, body, TS)])
-    return [r.asDict() for r in feeds.feed_bars(df, provider).orderBy("date").collect()]
+    return [r.asDict() for r in feeds.bars(feeds.parse_payloads(df)).orderBy("date").collect()]
 
 
 def test_stooq_lines_and_junk(spark):
@@ -89,7 +92,7 @@ def test_binance_drops_short_and_junk_klines(spark):
     assert [(b["date"], b["open"], b["close"], b["volume"]) for b in bars] == [(DAY, 10.0, 11.0, 2)]
 
 
-def test_exact_repeats_count_once_and_usability_reasons(spark):
+def test_exact_repeats_count_once_and_usability_reasons(spark, tmp_path):
     rows = [
         ("AAPL", "stooq", 1, 200, STOOQ_OK, TS),
         ("AAPL", "stooq", 1, 200, STOOQ_OK, TS),
@@ -98,13 +101,18 @@ def test_exact_repeats_count_once_and_usability_reasons(spark):
         ("AAPL", "nobody", 1, 200, "x", TS),
         ("AAPL", "binance", 1, 200, "{}", TS),
     ]
-    parsed = feeds.parse_payloads(_payloads(spark, rows))
-    assert feeds.distinct_bars(parsed).count() == 2
+    payloads = _payloads(spark, rows)
+    parsed = feeds.parse_payloads(payloads)
+    assert feeds.bars(parsed).count() == 4
     reasons = sorted((r["provider"], r["reason"]) for r in landing.usable_payloads(parsed).collect())
     assert reasons == [("binance", "no_series"), ("nobody", "no_series"), ("stooq", "no_bars"),
                        ("stooq", "ok"), ("yahoo", "status")]
     counts = sorted((r["records"], r["kept"], r["dropped"]) for r in landing.drop_malformed_bars(parsed).collect())
     assert counts == [(0, 0, 0), (3, 2, 1)]
+    once = landed.distinct_responses(payloads.withColumn("place", F.monotonically_increasing_id()), str(tmp_path))
+    assert sorted(map(str, once.collect())) == sorted(map(str, payloads.distinct().collect()))
+    parsed = feeds.parse_payloads(once)
+    assert feeds.bars(parsed).count() == 2
     quarantined = [(r["position"], r["date_text"]) for r in landing.bad_record_quarantine(parsed).collect()]
     assert quarantined == [(2, "2024-13-01")]
 

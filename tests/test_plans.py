@@ -34,6 +34,12 @@ def test_feed_readers_scan_payloads_once(spark):
     assert plan.count("payloads.parquet") == 1
 
 
+@pytest.mark.parametrize("name", ["stooq_bars", "landed_bars", "field_defaults"])
+def test_bars_are_not_shuffled_to_drop_repeated_responses(spark, name):
+    plan = _plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    assert "Exchange" not in plan[:plan.index("Generate")]
+
+
 def test_store_reads_prune_year_partitions_and_columns(spark, tmp_path):
     table = storage.Table(spark, str(tmp_path / "prices"), storage.PRICE_SPEC)
     table.overwrite(tables.price_bars(spark, data_dir("sf0.001")))

@@ -39,13 +39,17 @@ def _inputs(spark, root):
     return (tables.payloads(spark, root), tables.watchlists(spark, root), tables.provider_settings(spark, root))
 
 
+def _daily_run(spark, store, payloads, watchlists, settings, cfg, work):
+    return runs.incremental_run(spark, store, runs.landed_bars(payloads, settings), watchlists, settings, cfg, work)
+
+
 def _rows(df):
     return spark_rows(df.drop("load_ts"))[1]
 
 
 def test_history_scope_matches_full_recompute_on_affected_rows(spark, root):
     store, work = _seeded(spark, root)
-    result = runs.incremental_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run")
+    result = _daily_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run")
     batch = result.batch
     assert batch.count() > 0
     full = signals.ma_predictions(signals.price_series(store.prices.read()), CFG.fast, CFG.slow, CFG.run_ts)
@@ -59,9 +63,9 @@ def test_history_scope_matches_full_recompute_on_affected_rows(spark, root):
 
 def test_second_run_changes_no_predictions(spark, root):
     store, work = _seeded(spark, root)
-    runs.incremental_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run1")
+    _daily_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run1")
     first = _rows(store.predictions.read())
-    runs.incremental_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run2")
+    _daily_run(spark, store, *_inputs(spark, root), CFG, f"{work}/run2")
     second = _rows(store.predictions.read())
     assert_same_rows(second, first)
 
@@ -69,7 +73,7 @@ def test_second_run_changes_no_predictions(spark, root):
 def test_split_between_runs_equals_one_run(spark, root):
     payloads, watchlists, settings = _inputs(spark, root)
     store, work = _seeded(spark, root)
-    runs.incremental_run(spark, store, payloads, watchlists, settings, CFG, f"{work}/run")
+    _daily_run(spark, store, payloads, watchlists, settings, CFG, f"{work}/run")
     whole_prices, whole_preds = _rows(store.prices.read()), _rows(store.predictions.read())
 
     universe = planning.symbol_universe(watchlists).orderBy("symbol").collect()
@@ -77,7 +81,7 @@ def test_split_between_runs_equals_one_run(spark, root):
     store2, work2 = _seeded(spark, root)
     for i, part in enumerate(halves):
         lists = spark.createDataFrame([(i, ",".join(part), None, None, None)], schemas.WATCHLISTS)
-        runs.incremental_run(spark, store2, payloads, lists, settings, CFG, f"{work2}/run{i}")
+        _daily_run(spark, store2, payloads, lists, settings, CFG, f"{work2}/run{i}")
     assert_same_rows(_rows(store2.prices.read()), whole_prices)
     assert_same_rows(_rows(store2.predictions.read()), whole_preds)
 
@@ -85,14 +89,14 @@ def test_split_between_runs_equals_one_run(spark, root):
 def test_rerun_after_stop_between_writes_equals_clean_run(spark, root):
     payloads, watchlists, settings = _inputs(spark, root)
     clean, work = _seeded(spark, root)
-    runs.incremental_run(spark, clean, payloads, watchlists, settings, CFG, f"{work}/run")
+    _daily_run(spark, clean, payloads, watchlists, settings, CFG, f"{work}/run")
 
     crashed, work2 = _seeded(spark, root)
     batch = runs.run_batch(runs.landed_bars(payloads), watchlists, settings, crashed.prices.read(), CFG)
     frozen = crashed.prices.read().limit(0).unionByName(merge.conform_prices(batch, CFG.stamp()))
     frozen = frozen.checkpoint(eager=True)
     crashed.prices.merge(frozen, f"{work2}/prices-staging")
-    runs.incremental_run(spark, crashed, payloads, watchlists, settings, CFG, f"{work2}/rerun")
+    _daily_run(spark, crashed, payloads, watchlists, settings, CFG, f"{work2}/rerun")
     assert_same_rows(_rows(crashed.prices.read()), _rows(clean.prices.read()))
     assert_same_rows(_rows(crashed.predictions.read()), _rows(clean.predictions.read()))
 
@@ -113,6 +117,54 @@ def test_backfill_equals_requests_merged_one_after_another(spark, root):
     assert_same_rows(_rows(store.prices.read()), _rows(expected))
 
 
+def test_many_overlapping_requests_leave_what_running_them_in_order_does(spark):
+    import datetime as dt
+    import random
+
+    draw = random.Random(4)
+    day = lambda i: dt.date(2020, 1, 1) + dt.timedelta(days=i)
+    held = {(p, i) for p in ("stooq", "yahoo") for i in draw.sample(range(900), 500 if p == "yahoo" else 60)}
+    bars = spark.createDataFrame(
+        [("AAA", p, 1, dt.datetime(2023, 1, 1), day(i), 1.0, 1.0, 1.0, float(i), 1.0, 1) for p, i in held], schemas.BARS)
+    asked = [(i, "aaa", *sorted(draw.sample(range(900), 2))) for i in range(10_000)]
+    asked += [(10_000 + i, "aaa", x, x) for i, x in enumerate(draw.sample(range(900), 300))]
+    at = dt.datetime(2025, 1, 1)
+    requests = spark.createDataFrame([(i, s, str(day(a)), str(day(b)), at) for i, s, a, b in asked], schemas.BACKFILL_REQUESTS)
+    settings = spark.createDataFrame([("stooq", "equity", 1, True), ("yahoo", "equity", 2, True)], schemas.PROVIDER_SETTINGS)
+
+    expected, seen = {}, set()
+    for _, _, a, b in asked:
+        if (a, b) not in seen:
+            seen.add((a, b))
+            found = {p: [i for i in range(a, b + 1) if (p, i) in held] for p in ("stooq", "yahoo")}
+            winner = "stooq" if found["stooq"] else "yahoo"
+            expected.update({i: winner for i in found[winner]})
+    batch = runs.backfill_batch(bars, requests, settings, CFG)
+    assert {(r.date, r.provider) for r in batch.collect()} == {(day(i), p) for i, p in expected.items()}
+
+
+def test_failing_symbols_are_reported_and_the_others_complete(spark):
+    """A batch made up with a repeated date for one symbol and too large a close for another."""
+    import datetime as dt
+
+    work = _work(spark)
+    store = Store(spark, f"{work}/store")
+    store.ensure()
+    day = [dt.date(2024, 1, i) for i in range(1, 4)]
+    rows = [("GOOD", day[0], 1.0), ("GOOD", day[1], 2.0), ("TWICE", day[0], 1.0), ("TWICE", day[0], 2.0),
+            ("HUGE", day[0], 2e20), ("HUGE", day[1], 1.0), ("NODAY", None, 1.0)]
+    batch = spark.createDataFrame(
+        [(s, "stooq", 1, dt.datetime(2024, 1, 5), d, c, c, c, c, c, 1) for s, d, c in rows], schemas.BARS)
+    universe = spark.createDataFrame([(s,) for s in ("GOOD", "TWICE", "HUGE", "NODAY", "NONE")], "symbol string")
+    result = runs.merge_batch(spark, store, batch, CFG, f"{work}/run", universe)
+    assert {r.symbol: (r.prices, r.predictions, r.error) for r in result.summary.collect()} == {
+        "GOOD": (2, 2, None), "NONE": (0, 0, None), "HUGE": (0, 0, "close too large for exact signals"),
+        "TWICE": (0, 0, "null or repeated date in batch"), "NODAY": (0, 0, "null or repeated date in batch")}
+    assert {(r.symbol, r.date, r.close) for r in store.prices.read().collect()} == {("GOOD", day[0], 1.0), ("GOOD", day[1], 2.0)}
+    assert {(r.symbol, r.as_of, r.signal) for r in store.predictions.read().collect()} == {
+        ("GOOD", day[0], "SELL"), ("GOOD", day[1], "SELL")}
+
+
 def test_backfill_report_counts_each_request_as_a_batch_of_its_own(spark, root):
     payloads, _, settings = _inputs(spark, root)
     requests = tables.backfill_requests(spark, root)
@@ -131,7 +183,7 @@ def test_backfill_report_counts_each_request_as_a_batch_of_its_own(spark, root):
 def test_batch_scope_uses_the_batch_alone(spark, root):
     store, work = _seeded(spark, root)
     cfg = dataclasses.replace(CFG, scope="batch")
-    result = runs.incremental_run(spark, store, *_inputs(spark, root), cfg, f"{work}/run")
+    result = _daily_run(spark, store, *_inputs(spark, root), cfg, f"{work}/run")
     want = signals.ma_predictions(signals.price_series(result.batch), cfg.fast, cfg.slow, cfg.run_ts)
     got = store.predictions.read().join(want.select("symbol", "as_of"), ["symbol", "as_of"], "left_semi")
     assert_same_rows(_rows(got), _rows(want))
