@@ -25,9 +25,9 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/documents.parquet")
 
 
-def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` (as long) and ``text`` (null as empty), so that no other column can clash."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"))
+def id_and_text(docs: DataFrame, *more: str) -> DataFrame:
+    """Only ``doc_id`` (as long), ``text`` (null as empty) and ``more``, so that no other column can clash."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("text"), F.lit("")).alias("text"), *more)
 
 
 def words(text: str) -> list[bytes]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import json
+import math
 import random
 import re
 import sys
@@ -202,6 +203,19 @@ def test_secrets(spark, stored):
     assert {i: r.base_sha256 for i, r in result.items()} == {i: digest(secret_spans(t)) for i, t in stored}
 
 
+def test_keys_followed_by_lines_of_text():
+    field = lambda data: len(data).to_bytes(4, "big") + data
+    key = base64.b64encode(field(b"ssh-ed25519") + field(bytes(range(32)))).decode().rstrip("=")
+    body = b"\x02\x01\x00\x04\x20" + bytes(range(32)) + b"\x02\x01\x07" + b"\x04\x02ab"
+    der = base64.b64encode(b"\x30" + bytes([len(body)]) + body).decode().rstrip("=")
+    wrapped = f"{der[:44]}\n{der[44:]}"
+    for text, keys in (
+        (f"ssh-ed25519 {key}\nssh-ed25519 {key}\nend", [key, key]), (f"{der}\nwords follow", [der]), (f"{wrapped}\nwords", [wrapped]),
+        (f"{der}\n{der}\nmore", [der, der]), (f"{'A' * 50}\n{'B' * 50}\nno key", [])):
+        assert [text[start:end] for start, _, end in secrets.confirmed_spans(text)] == keys
+        assert key not in secrets.redacted(text) and der not in secrets.redacted(text)
+
+
 def luhn(number):
     return sum(d if i % 2 == 0 else (2 * d - 9 if d > 4 else 2 * d) for i, d in enumerate(map(int, reversed(number)))) % 10 == 0
 
@@ -227,11 +241,64 @@ def test_personal_data(spark, stored):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(privacy.find_personal_data(docs))
     assert {i: r.base_spans for i, r in found.items()} == {i: private_spans(t) for i, t in enumerate(texts)}
-    assert found[len(texts) - 1].spans.startswith("term:8:20,term:21:26")
+    assert found[len(texts) - 1].spans.startswith("term:0:7,term:8:20")
+    for i, text in enumerate(texts):
+        kinds = Counter(span.split(":")[0] for span in private_spans(text).split(",") if span)
+        assert (found[i].n_email, found[i].n_ip, found[i].n_card, found[i].n_phone) == tuple(kinds[k] for k in privacy.KINDS)
     result = by_id(queries.personal_data(spark, data_dir("sf0.001")))
     assert {i: r.base_sha256 for i, r in result.items()} == {i: digest(private_spans(t)) for i, t in stored}
 
 
+def plain_terms(texts):
+    """Spans of revealing terms by the definition, with a loop over all pairs."""
+    word, total = re.compile(r"[^\W\d_]{2,}"), len(texts)
+    holds = [set(word.findall(text.lower())) for text in texts]
+    beside, holders = defaultdict(set), defaultdict(set)
+    for i, text in enumerate(texts):
+        for span in filter(None, private_spans(text).split(",")):
+            start, end = map(int, span.split(":")[1:])
+            left, right = text[max(0, start - 48):start], text[end:end + 48]
+            left = re.sub(r"^[^\W\d_]+", "", left) if start > 48 else left
+            right = re.sub(r"[^\W\d_]+$", "", right) if end + 48 < len(text) else right
+            for term in word.findall(f"{left} {right}".lower()):
+                beside[text[start:end], term].add(i)
+                holders[text[start:end]].add(i)
+    out = defaultdict(set)
+    for (entity, term), both in beside.items():
+        n, known = len(holders[entity]), math.log(total / len(holders[entity]))
+        if known > 0 and math.log(total * len(both) / (n * (1 + sum(term in h for h in holds)))) >= 0.8 * known:
+            for i in both:
+                taken = [tuple(map(int, span.split(":")[1:])) for span in private_spans(texts[i]).split(",")]
+                for m in re.finditer(rf"(?<![^\W\d_]){term}(?![^\W\d_])", texts[i].lower()):
+                    if all(m.end() <= a or m.start() >= b for a, b in taken):
+                        out[i].add((m.start(), m.end()))
+    return out
+
+
+def test_terms_that_reveal_personal_data(spark):
+    draw = random.Random(11)
+    words = [a + b for a in ("lor", "ip", "dol", "sit", "am", "con") for b in ("em", "um", "or", "et", "ec", "ad", "is")]
+    filler = lambda n: " ".join(draw.choices(words, k=n))
+    texts = [filler(40) for _ in range(150)]
+    texts += [f"Zebulon {filler(3)} owns one@mail.example here. {filler(60)} ZEBULON again; {filler(30)} Quill"]
+    texts += [f"{filler(draw.randint(0, 20))} user{i % 4}@mail.example {filler(9)} rare{chr(97 + i)}x +49 30 1234567{i % 3}" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], "doc_id int, text string, spans string")
+    expected = plain_terms(texts)
+    found = {r.doc_id: {tuple(map(int, s.split(":")[1:])) for s in r.spans.split(",") if s.startswith("term")}
+             for r in privacy.find_personal_data(docs).collect()}
+    assert found == {i: expected[i] for i in range(len(texts))}
+    assert len([x for x in found[150] if texts[150][slice(*x)].lower() == "zebulon"]) == 2
+    clean = {r.doc_id: r.text for r in privacy.sanitised(docs).collect()}
+    assert all(clean[i] == texts[i] for i in range(150))
+    assert clean[150].startswith("[TERM] ") and "zebulon" not in clean[150].lower() and "[EMAIL]" in clean[150] and clean[150].endswith(" Quill")
+
+
+def test_one_text_with_very_many_addresses(spark):
+    text = " ".join(f"name{i}@host{i % 7}.example word" for i in range(10_000))
+    found = privacy.find_personal_data(spark.createDataFrame([(1, text), (2, "other")], "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_email for r in found} == {1: 10_000, 2: 0}
+
+
 def test_fingerprints_of_edited_texts(docs, rows, stored, spark):
     for frame, source in ((sketches.edit_report(docs), rows), (queries.fingerprint_edits(spark, data_dir("sf0.001")), stored)):
         source = sorted((i, t or "") for i, t in source)
@@ -405,3 +472,25 @@ def test_pipeline_stages_keep_clean_documents(spark, stored, tmp_path):
     assert not any(secret_spans(r.text) for r in safe.collect())
     assert {r.doc_id for r in packed.collect()} == {r.doc_id for r in safe.collect()}
     assert all(r.n_chars == len(r.text) for r in safe.collect() if r.text is not None)
+
+
+def test_pipeline_stages_take_odd_rows(spark):
+    """Copies with equal ids, rows without an id, null and empty texts, and an empty table."""
+    sys.path.insert(0, str(Path(__file__).resolve().parents[2]))
+    import corpus_pipeline
+
+    root, draw = data_dir("sf0.001"), random.Random(12)
+    text = lambda: " ".join(draw.choices([f"word{i}" for i in range(3000)], k=60))
+    first, second, third = text(), text(), text()
+    rows = [(1, first, 9), (1, first, 9), (1, second, 9), (None, third, 9), (None, third, 9), (2, first + " more", 9), (None, second, 9), (3, None, 0), (4, "", 0)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, n_chars long").repartition(3)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = components.settled(stage(spark, docs, root))
+        assert docs.dtypes == [("doc_id", "int"), ("text", "string"), ("n_chars", "bigint")]
+        if name == "near_duplicates":
+            assert sorted(map(str, ((r.doc_id, r.text) for r in docs.collect()))) == sorted(map(str, [(1, first), (1, second), (None, third), (3, None)]))
+    assert sorted((r.text or "") for r in docs.collect()) == sorted(["", first, second, third])
+    pieces = corpus_pipeline.STAGES[-1][1](spark, docs, root).collect()
+    assert len({(r.doc_id, r.sequence_id, r.offset) for r in pieces}) == len(pieces) >= 4
+    for _, stage in corpus_pipeline.STAGES:
+        assert stage(spark, docs.limit(0), root).count() == 0
