@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from barwell import schemas, session
 from barwell.functions import symbols
 from barwell.operators import audits, merge, pages, payloads as landing, planning, reports, signals
-from barwell.plans import landed, runs, store as storage
+from barwell.plans import catch_up, landed, runs, store as storage
 from barwell.sources import feeds, tables
 from barwell.streaming.bars import LandedBars, landed_files
 
@@ -508,16 +508,27 @@ def late_bar_correction(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def daily_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Per-day summaries of the daily runs missed since stored prices were last written."""
-    run_dir = session.new_run_dir(spark, "daily_catch_up")
-    st = _store(spark, run_dir, root)
-    return runs.daily_catch_up(
-        spark, st, tables.payloads(spark, root), tables.watchlists(spark, root),
+def _after_catch_up(spark: SparkSession, root: str, name: str) -> DataFrame:
+    run_dir = session.new_run_dir(spark, name)
+    return catch_up.replay_missed_runs(
+        spark, _store(spark, run_dir, root), tables.payloads(spark, root), tables.watchlists(spark, root),
         tables.provider_settings(spark, root), CONFIG, f"{run_dir}/run",
     )
 
 
+def missed_run_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Every bar that each symbol's missed daily runs load, with the day whose run loads it."""
+    return _after_catch_up(spark, root, "missed_run_replay").select(
+        "symbol", "date", "run_date", "provider", "open", "high", "low", "close", "adj_close", "volume"
+    )
+
+
+def daily_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """How many bars each missed daily run loads, by day and symbol."""
+    loaded = _after_catch_up(spark, root, "daily_catch_up")
+    return loaded.groupBy("run_date", "symbol", "provider").agg(F.count(F.lit(1)).alias("prices"))
+
+
 def stored_signal_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every stored signal checked against the prices stored now."""
     return audits.stored_signal_audit(tables.signal_history(spark, root), _series(spark, root))

@@ -16,7 +16,6 @@ the batch alone, as a plain daily scheduler would.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 from dataclasses import dataclass, field
 
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barwell import schemas
-from barwell.functions import dates, lineage, symbols
+from barwell.functions import lineage, symbols
 from barwell.operators import merge, pages, planning, signals
 from barwell.plans.store import Store, stage
 from barwell.sources import feeds
@@ -171,9 +170,12 @@ def refresh_predictions(spark: SparkSession, store: Store, batch: DataFrame, cfg
 
 
 def merge_batch(spark: SparkSession, store: Store, batch: DataFrame, cfg: RunConfig, work_dir: str,
-                universe: DataFrame, whole_span: bool = True) -> RunResult:
-    """Freeze, validate and merge a chosen batch, then refresh predictions and write the summary."""
-    conformed = merge.conform_prices(batch, cfg.stamp())
+                universe: DataFrame, whole_span: bool = True, stamp: F.Column | None = None) -> RunResult:
+    """Freeze, validate and merge a chosen batch, then refresh predictions and write the summary.
+
+    Prices carry the run's stamp, or ``stamp`` where it is given.
+    """
+    conformed = merge.conform_prices(batch, cfg.stamp() if stamp is None else stamp)
     frozen = stage(spark, conformed, f"{work_dir}/batch", schemas.PRICES)
     errors = failing_symbols(frozen)
     errors = stage(spark, errors, f"{work_dir}/errors", "symbol string, error string")
@@ -362,50 +364,3 @@ def late_bar_correction(spark: SparkSession, store: Store, payloads: DataFrame,
     return frozen.select(
         "symbol", "date", "stored_close", F.col("close").alias("landed_close"), "provider", "fetched_at"
     )
-
-
-def last_run_day(prices: DataFrame) -> dt.date | None:
-    """UTC day of the latest load stamp in the stored prices: the last run that wrote them."""
-    row = prices.select(F.max(dates.utc_date(F.col("load_ts"))).alias("d")).first()
-    return row["d"] if row is not None else None
-
-
-SUMMARY_BY_DAY = "run_date date, symbol string, prices bigint, predictions bigint, error string"
-
-
-def daily_catch_up(spark: SparkSession, store: Store, payloads: DataFrame, watchlists: DataFrame,
-                   settings: DataFrame, cfg: RunConfig, work_dir: str,
-                   first_day: dt.date | None = None) -> DataFrame:
-    """Replay missed daily runs up to ``cfg.today``, one day at a time, in order.
-
-    Missed days start the day after the last run that wrote prices (the
-    latest load stamp), or at ``first_day`` when given; with no stored prices
-    only today runs. Each day's run sees only responses landed by the end of
-    that day and uses that day as its clock and the next midnight as its
-    stamp, so the tables evolve as if no run had been missed. The loop is over
-    calendar days, not data: each day is one distributed run over all symbols.
-    Returns the per-day summaries (none when no day was missed).
-    """
-    store.ensure()
-    if first_day is None:
-        last = last_run_day(store.prices.read())
-        first_day = last + dt.timedelta(days=1) if last is not None else cfg.today
-    landed = landed_bars(payloads, settings).withColumn("landed_on", dates.utc_date(F.col("fetched_at")))
-    landed.write.mode("overwrite").parquet(f"{work_dir}/landed")
-    landed_all = spark.read.schema(landed.schema).parquet(f"{work_dir}/landed")
-    out = spark.createDataFrame([], SUMMARY_BY_DAY)
-    day = first_day
-    while day <= cfg.today:
-        day_cfg = dataclasses.replace(
-            cfg, today=day, run_ts=dt.datetime.combine(day + dt.timedelta(days=1), dt.time(), tzinfo=dt.timezone.utc)
-        )
-        visible = landed_all.where(F.col("landed_on") <= F.lit(day.isoformat()).cast("date"))
-        result = incremental_run(spark, store, visible, watchlists, settings, day_cfg,
-                                 f"{work_dir}/day-{day.isoformat()}")
-        out = out.unionByName(
-            result.summary.withColumn("run_date", F.lit(day.isoformat()).cast("date")).select(
-                "run_date", "symbol", "prices", "predictions", "error"
-            )
-        )
-        day += dt.timedelta(days=1)
-    return out

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from barwell import schemas
 from barwell.operators import merge, planning, signals
-from barwell.plans import runs
+from barwell.plans import catch_up, runs
 from barwell.plans.store import Store
 from barwell.sources import tables
 from tests.compare import assert_same_rows, spark_rows
@@ -189,19 +189,52 @@ def test_batch_scope_uses_the_batch_alone(spark, root):
     assert_same_rows(_rows(got), _rows(want))
 
 
-def test_catch_up_replays_each_missed_day_with_its_own_clock(spark, root):
+def plain_replay(bars, providers, start, today):
+    """Day after day: the first provider with bars after the last stored date gives all of them."""
     import datetime as dt
 
-    store, work = _seeded(spark, root)
-    last = runs.last_run_day(store.prices.read())
-    summary = runs.daily_catch_up(spark, store, *_inputs(spark, root), CFG, f"{work}/run")
-    days = sorted({r["run_date"] for r in summary.collect()})
-    expected = []
-    day = last + dt.timedelta(days=1)
-    while day <= CFG.today:
-        expected.append(day)
+    loaded, last, day = {}, start - dt.timedelta(days=1), start
+    while day <= today:
+        seen = {}
+        for b in sorted(bars, key=lambda b: (b.fetched_at, b.page, b.position)):
+            if b.fetched_at.date() <= day and last < b.date <= day:
+                seen.setdefault(b.provider, {})[b.date] = b
+        for provider in providers:
+            if provider in seen:
+                loaded.update({date: (provider, day, b.close) for date, b in seen[provider].items()})
+                last = max(seen[provider])
+                break
         day += dt.timedelta(days=1)
-    assert days == expected
-    written = store.prices.read().where(F.col("load_ts") > F.lit(dt.datetime(2025, 6, 28))).collect()
-    for row in written:
-        assert row["date"] < row["load_ts"].date()
+    return loaded
+
+
+def test_missed_runs_are_made_up_day_by_day(spark, root):
+    from collections import defaultdict
+
+    payloads, watchlists, settings = _inputs(spark, root)
+    store, work = _seeded(spark, root)
+    n_before = store.prices.read().count()
+    plans = runs.watchlist_plan(watchlists, store.prices.read(), CFG).collect()
+    landed = defaultdict(list)
+    for b in runs.landed_bars(payloads).collect():
+        landed[b.symbol].append(b)
+    order = defaultdict(list)
+    for s in sorted(settings.where("enabled").collect(), key=lambda s: (s.priority, s.provider)):
+        order[s.asset_class].append(s.provider)
+    expected = {
+        (p.symbol, date): values for p in plans
+        for date, values in plain_replay(landed[p.symbol], order[p.asset_class], p.start_date, CFG.today).items()}
+
+    found = catch_up.replay_missed_runs(spark, store, payloads, watchlists, settings, CFG, f"{work}/run").collect()
+    assert {(r.symbol, r.date): (r.provider, r.run_date, r.close) for r in found} == expected
+    assert len(found) == len(expected) > 0 and len({r.run_date for r in found}) > 2
+    prices = store.prices.read()
+    assert prices.count() == n_before + len(expected)
+    assert prices.where("load_ts > '2025-07-01'").count() == 0
+    # A load for one symbol since then hides no missed run of another.
+    other, work2 = _seeded(spark, root)
+    one = max(found, key=lambda r: r.date).symbol
+    newest = spark.createDataFrame([(one, CFG.today, 1.0, 1.0, 1.0, 1.0, 1.0, 1, CFG.run_ts)], schemas.PRICES)
+    other.prices.merge(newest, f"{work2}/newest")
+    again = catch_up.replay_missed_runs(spark, other, payloads, watchlists, settings, CFG, f"{work2}/run").collect()
+    assert {(r.symbol, r.date) for r in again} == {key for key in expected if key[0] != one}
