@@ -18,8 +18,9 @@ from collections.abc import Callable, Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from barwell.llm import texts
 
@@ -154,17 +155,29 @@ def among(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:
     return ascending[np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)] == values
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE, spacing: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE) -> DataFrame:
+    """The documents with all their columns, less the passages that ``remove_repeats`` removes.
+
+    Words keep the white space after them, and a text that loses nothing stays as it is.
+    A null text becomes empty.
+    """
+    rest = F.struct(*[c for c in docs.columns if c != "text"])
+    left = remove_repeats(docs, window, phrase, rest)
+    return left.select("rest.*", F.col("kept").alias("text")).select(docs.columns)
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE, rest: Column | None = None) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` of every document; ``kept`` has the words left, joined by spaces.
 
-    With ``spacing`` it has the white space after each of them too, and a text that
-    loses nothing is kept as it is.
+    With ``rest``, a struct of further columns, the result has it too, and ``kept`` has the
+    white space after each word.
 
     Earlier means a lower id, or an earlier place in the same document; rows with equal
     ids follow each other in the order of their texts. Windows are judged on the texts as
     they come. A null or empty text has no words, and one shorter than a window keeps all.
     """
-    plain = texts.id_and_text(docs)
+    spacing = rest is not None
+    plain = texts.id_and_text(docs if rest is None else docs.select("doc_id", "text", rest.alias("rest")), *["rest"] * spacing)
     characters = plain.agg(F.sum(F.char_length("text"))).first()[0] or 0
     shards = 1 + characters // SHARD_CHARACTERS
     buckets = 1 + characters // (6 * BUCKET_WINDOWS)
@@ -217,13 +230,17 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, phrase: int = PHRASE,
             else:
                 kept = b" ".join([word for word, out in zip(found, gone.tolist()) if not out]).decode()
             rows.append((doc_id, len(found), int(gone.sum()), kept))
-        return pa.Table.from_batches([texts.record_batch(rows, RESULT)])
+        out = pa.Table.from_batches([texts.record_batch(rows, RESULT)])
+        return out.append_column("rest", shard.table.column("rest")) if spacing else out
 
+    schema = StructType.fromDDL("doc_id long, n_words long, n_removed long, kept string")
+    if spacing:
+        schema = schema.add(plain.schema["rest"])
     phrases = by_shard.applyInArrow(send_phrases, "bucket long, shard long, data binary")
     recurring = per_bucket(phrases, phrases_elsewhere, np.uint64)
     sent = by_shard.cogroup(recurring.groupBy("shard")).applyInArrow(send_windows, "bucket long, shard long, data binary")
     before = per_bucket(sent, windows_seen_before, WINDOWS)
-    return by_shard.cogroup(before.groupBy("shard")).applyInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
+    return by_shard.cogroup(before.groupBy("shard")).applyInArrow(remove, schema)
 
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())])

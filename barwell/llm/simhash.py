@@ -21,7 +21,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barwell.llm import components, texts
@@ -153,6 +153,16 @@ def fingerprint_links(codes: DataFrame, distance: int) -> DataFrame:
     return held.select("codes").mapInArrow(run, "a long, b long")
 
 
+def first_of_groups(marked: DataFrame, first: Column, distance: int) -> DataFrame:
+    """``code, first``: for each fingerprint an aggregate of its whole group, such as a lowest id."""
+    codes = components.settled(marked.groupBy("code").agg(first.alias("first")))
+    groups = components.connect(fingerprint_links(codes.select("code"), distance))
+    named = codes.join(groups.withColumnRenamed("node", "code"), "code", "left")
+    named = components.settled(named.select("code", "first", F.coalesce("root", "code").alias("root")))
+    lowest = components.settled(named.groupBy("root").agg(F.min("first").alias("first")))
+    return components.settled(named.drop("first").join(lowest, "root").select("code", "first"))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of every document.
 
@@ -165,11 +175,26 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DIS
         return doc_id, signed(fingerprint(text, shingle))
 
     marked = components.settled(texts.map_rows(texts.id_and_text(docs), "doc_id long, code long", lambda: row))
-    codes = components.settled(marked.groupBy("code").agg(F.min("doc_id").alias("first_id")))
-    groups = components.connect(fingerprint_links(codes.select("code"), distance))
-    named = codes.join(groups.withColumnRenamed("node", "code"), "code", "left")
-    named = components.settled(named.select("code", "first_id", F.coalesce("root", "code").alias("root")))
-    first = components.settled(named.groupBy("root").agg(F.min("first_id").alias("component_id")))
-    by_code = components.settled(named.join(first, "root").select("code", "component_id"))
+    by_code = first_of_groups(marked, F.min("doc_id"), distance).withColumnRenamed("first", "component_id")
     return marked.join(by_code, "code").select(
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def without_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
+    """One document of each group of ``near_duplicates``, with all its columns.
+
+    It is the one with the lowest id; documents without an id come last. Rows are told apart
+    by id and text, and of equal ones a single row stays. The texts are moved once.
+    """
+    def row(doc_id, text, text_hash):
+        return doc_id, text_hash, signed(fingerprint(text, shingle))
+
+    text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
+    plain = texts.id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
+    marked = components.settled(texts.map_rows(plain, "doc_id long, text_hash long, code long", lambda: row))
+    lowest = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash"))
+    kept = first_of_groups(marked, lowest, distance).select(F.xxhash64("first.doc_id", "first.last").alias("_id"), F.col("first.text_hash").alias("_text")).distinct()
+    known = F.col("doc_id").cast("long")
+    keyed = docs.withColumns({"_id": F.xxhash64(known, known.isNull()), "_text": text_hash})
+    # The list of kept documents grows with the corpus, so it is never sent to every task.
+    return keyed.join(kept.hint("merge"), ["_id", "_text"], "left_semi").dropDuplicates(["_id", "_text"]).select(docs.columns)
