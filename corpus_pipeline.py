@@ -2,7 +2,8 @@
 
 ``STAGES`` names the steps in their order. Each takes ``(spark, docs, root)`` and returns
 the documents it keeps with their columns; the last returns the packed pieces. Documents
-are told apart by ``doc_id``. ``run`` applies all steps to a folder's documents, and writes
+may share an id or have none: no stage matches rows by id alone, and only exact copies of
+id and text count as one document. A null text is an empty one. ``run`` applies all steps to a folder's documents, and writes
 the result of each to the shared folder before the next one reads it.
 """
 
@@ -29,15 +30,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The document with the lowest id of each group of near-duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=3, distance=2)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id")
-    return docs.join(components.settled(first), "doc_id", "left_semi").select(docs.columns)
+    return simhash.without_near_duplicates(docs, shingle=3, distance=2)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, without passages that an earlier one has too."""
-    left = repeats.remove_repeats(docs, spacing=True).select("doc_id", F.col("kept").alias("text"))
-    return with_length(docs.drop("text").join(left, "doc_id"), docs.columns, docs)
+    return with_length(repeats.without_repeats(docs), docs.columns, docs)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
