@@ -85,13 +85,14 @@ class Scorer:
 
 
 def windows(text: str) -> list[np.ndarray]:
-    """The buckets of each half-overlapping window of a text."""
+    """The buckets of each half-overlapping window of a text, as views of one small array."""
     found = text.lower().split()
     buckets, word = subwords(found)
     order = np.argsort(word, kind="stable")
     edges = np.searchsorted(word[order], np.arange(len(found) + 1))
+    buckets = buckets[order].astype(np.int32)
     starts = range(0, max(1, len(found) - WINDOW // 2), WINDOW // 2)
-    return [buckets[order[edges[i]:edges[min(i + WINDOW, len(found))]]] for i in starts]
+    return [buckets[edges[i]:edges[min(i + WINDOW, len(found))]] for i in starts]
 
 
 def train(examples: list[tuple[str, int]], seed: int = 7) -> Model:
