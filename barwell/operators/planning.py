@@ -190,10 +190,10 @@ def range_counts(combined: DataFrame, plan: DataFrame, settings: DataFrame) -> D
     )
 
 
-def latest_ranges(ranges: DataFrame) -> DataFrame:
+def latest_ranges(ranges: DataFrame, longest: int) -> DataFrame:
     """``symbol, provider, place, order``: the greatest ``order`` of the ranges that hold each place.
 
-    ``ranges`` go from ``first`` to ``last``. Two blocks of the greatest power of two that fits
+    ``ranges`` go from ``first`` to ``last`` and hold at most ``longest`` places. Two blocks of the greatest power of two that fits
     cover a range, so equal blocks of many ranges become one row before anything else.
     Blocks are then halved down to single places, and equal halves become one row again. The work
     grows with the places of a series, however many ranges overlap.
@@ -202,11 +202,10 @@ def latest_ranges(ranges: DataFrame) -> DataFrame:
     starts = F.array(F.col("first"), F.col("last") + 1 - F.call_function("shiftleft", F.lit(1).cast("long"), F.col("level")))
     key = ["symbol", "provider", "level", "place"]
     order = F.max("order").alias("order")
-    longest = ranges.agg(F.max(level)).first()[0] or 0
     blocks = ranges.withColumn("level", level).select("symbol", "provider", "level", "order", F.explode(starts).alias("place"))
     # One exchange by series serves all the halving below.
     blocks = blocks.groupBy(*key).agg(order).repartition("symbol", "provider")
-    for size in range(longest, 0, -1):
+    for size in range(max(longest, 1).bit_length() - 1, 0, -1):
         here, place = F.col("level") == size, F.col("place")
         halves = F.when(here, F.array(place, place + (1 << (size - 1)))).otherwise(F.array(place))
         blocks = blocks.select(

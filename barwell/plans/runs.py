@@ -253,9 +253,10 @@ def backfill_batch(combined: DataFrame, requests: DataFrame, settings: DataFrame
     ranges = plan.join(held, ["symbol", "start_date", "end_date"]).select(
         "symbol", "provider", "first", "last", F.struct("requested_at", "request_id").alias("order")
     )
+    longest = combined.groupBy("symbol", "provider").count().agg(F.max("count")).first()[0] or 0
     place = F.row_number().over(Window.partitionBy("symbol", "provider").orderBy("date")).cast("bigint")
     loaded = combined.withColumn("place", place).join(
-        planning.latest_ranges(ranges), ["symbol", "provider", "place"]
+        planning.latest_ranges(ranges, longest), ["symbol", "provider", "place"]
     )
     latest = F.max(F.struct("order", *schemas.BAR_COLUMNS)).alias("b")
     return loaded.groupBy("symbol", "date").agg(latest).select(
