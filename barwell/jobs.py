@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from barwell import schemas, session
 from barwell.functions import symbols
-from barwell.operators import audits, merge, pages, payloads as landing, planning, reports, signals
-from barwell.plans import catch_up, landed, runs, store as storage
+from barwell.operators import audits, lists, merge, pages, payloads as landing, planning, reports, signals, versions
+from barwell.plans import catch_up, compaction, landed, runs, store as storage
 from barwell.sources import feeds, tables
 from barwell.streaming.bars import LandedBars, landed_files
 
@@ -541,7 +541,53 @@ def gap_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _traded_series(spark: SparkSession, root: str) -> DataFrame:
+    return signals.price_series(tables.price_bars(spark, root), ("adj_close", "open", "high", "low", "volume"))
+
+
 def window_backtest(spark: SparkSession, root: str) -> DataFrame:
     """What following the signal would have earned under many window lengths, beside holding."""
-    series = signals.price_series(tables.price_bars(spark, root), ("adj_close", "open", "high", "low", "volume"))
-    return audits.window_backtest(series)
+    return audits.window_backtest(_traded_series(spark, root))
+
+
+def watchlist_equity_curve(spark: SparkSession, root: str) -> DataFrame:
+    """What each watchlist would have earned day by day by following its signals, beside holding."""
+    watchlists = tables.watchlists(spark, root)
+    lineage = planning.lineage_columns(watchlists, CONFIG.run_ts)
+    return lists.watchlist_equity_curve(watchlists, _traded_series(spark, root), lineage)
+
+
+def watchlist_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Symbols whose signal the daily run changed, for each watchlist that names them."""
+    run_dir = session.new_run_dir(spark, "watchlist_alerts")
+    batch = merge.conform_prices(_batch(spark, root), CONFIG.stamp())
+    frozen = storage.stage(spark, batch, f"{run_dir}/batch", schemas.PRICES)
+    watchlists = tables.watchlists(spark, root)
+    return lists.watchlist_alerts(
+        watchlists, planning.lineage_columns(watchlists, CONFIG.run_ts),
+        *lists.prices_around(tables.price_bars(spark, root), frozen),
+    )
+
+
+def bar_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of every landed bar with the time it held, written as a table."""
+    run_dir = session.new_run_dir(spark, "bar_versions")
+    found = versions.bar_versions(pages.surviving_bars(_parsed(spark, root)))
+    return storage.stage(spark, found, f"{run_dir}/bar_versions", found.schema)
+
+
+def signal_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each day's signal as known that evening, beside the one from all that has landed since."""
+    run_dir = session.new_run_dir(spark, "signal_revisions")
+    settings = tables.provider_settings(spark, root)
+    closes = versions.known_closes(runs.landed_bars(tables.payloads(spark, root), settings), settings, CONFIG.crypto)
+    frozen = storage.stage(spark, closes, f"{run_dir}/known_closes", closes.schema)
+    return versions.signal_revisions(frozen, CONFIG.fast, CONFIG.slow)
+
+
+def compact_landing(spark: SparkSession, root: str) -> DataFrame:
+    """The landed responses that still supply bars; they and the others are written as two tables."""
+    run_dir = session.new_run_dir(spark, "compact_landing")
+    current, _, kept = compaction.compact_landing(
+        tables.payloads(spark, root), _distinct(spark, root), f"{run_dir}/landing", run_dir)
+    return compaction.current_responses(current, kept)

@@ -98,6 +98,11 @@ def gap_backfill_plan(series: DataFrame, combined: DataFrame, settings: DataFram
     ).drop("after")
 
 
+def tradable(price: Column) -> Column:
+    """Whether a price is a number from which growth can be computed."""
+    return F.coalesce((price > 0) & ~F.isnan(price) & (price < float("inf")), F.lit(False))
+
+
 def window_backtest(series: DataFrame, fasts: tuple[int, ...] = FAST_LENGTHS,
                     slows: tuple[int, ...] = SLOW_LENGTHS) -> DataFrame:
     """Growth from holding a symbol only while its signal is BUY, for every pair of window lengths.
@@ -117,9 +122,8 @@ def window_backtest(series: DataFrame, fasts: tuple[int, ...] = FAST_LENGTHS,
         signals.exceeds(*[F.col(f"{what}_{n}") for n in pair for what in ("sum", "count")]) for pair in pairs
     ])
     price = F.col("adj_close")
-    usable = F.coalesce((price > 0) & ~F.isnan(price) & (price < float("inf")), F.lit(False))
     rows = series.withColumn("whole", signals.quantized(F.col("close"))).select("symbol", "date", "adj_close", *sums)
-    rows = rows.select("symbol", "date", "adj_close", usable.alias("usable"), buys.alias("buys"))
+    rows = rows.select("symbol", "date", "adj_close", tradable(price).alias("usable"), buys.alias("buys"))
     steps = Window.partitionBy("symbol", "usable").orderBy("date")
     rows = rows.select(
         "symbol", "buys", F.lag("buys").over(steps).alias("before"),

@@ -115,21 +115,35 @@ def price_signal_view(series: DataFrame, fast: int = 20, slow: int = 50) -> Data
     )
 
 
-def watchlist_signals(watchlists: DataFrame, series: DataFrame, lineage: DataFrame) -> DataFrame:
-    """Signals of every valid watchlist's symbols under the list's own window lengths.
-
-    The windows run once per distinct (symbol, fast, slow), however many lists
-    share those settings; only the final join fans rows out to the lists. There, the
-    lists that share a setting are dealt into parts of about ``LISTS_PER_PART``, as a
-    popular symbol's output is far larger than its input.
-    """
+def list_members(watchlists: DataFrame, lineage: DataFrame) -> DataFrame:
+    """The symbols of every valid watchlist, with the list's window lengths and model version."""
     valid = lineage.where(F.col("valid")).select("list_id", "fast", "slow", "model_version")
-    members = watchlists.where(F.col("symbols").isNotNull()).select(
+    return watchlists.where(F.col("symbols").isNotNull()).select(
         "list_id", F.explode(symbols.symbol_items(F.col("symbols"))).alias("symbol")
     ).join(valid, "list_id")
+
+
+def dealt_lists(watchlists: DataFrame, lineage: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """List members dealt into a ``part`` each, and the ``parts`` of each distinct (symbol, fast, slow).
+
+    A part has about ``LISTS_PER_PART`` lists, as the output for a popular symbol is far
+    larger than its series.
+    """
+    members = list_members(watchlists, lineage)
     settings = members.groupBy("symbol", "fast", "slow").agg(
         F.ceil(F.count(F.lit(1)) / LISTS_PER_PART).cast("int").alias("parts")
     )
+    part = F.pmod(F.xxhash64("list_id"), F.col("parts")).cast("int")
+    return members.join(settings, ["symbol", "fast", "slow"]).withColumn("part", part), settings
+
+
+def watchlist_signals(watchlists: DataFrame, series: DataFrame, lineage: DataFrame) -> DataFrame:
+    """Signals of every valid watchlist's symbols under the list's own window lengths.
+
+    The windows run once per distinct (symbol, fast, slow), however many lists
+    share those settings; only the final join fans rows out to the lists, part by part.
+    """
+    dealt, settings = dealt_lists(watchlists, lineage)
     targets = settings.select(
         F.struct("fast", "slow", "parts").alias("target"), "symbol", "fast", "slow"
     )
@@ -138,9 +152,6 @@ def watchlist_signals(watchlists: DataFrame, series: DataFrame, lineage: DataFra
         F.explode(F.sequence(F.lit(0), F.col("target.parts") - 1)).alias("part"),
         "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal",
     )
-    dealt = members.join(settings, ["symbol", "fast", "slow"]).withColumn(
-        "part", F.pmod(F.xxhash64("list_id"), F.col("parts")).cast("int")
-    )
     return dealt.join(scored, ["symbol", "fast", "slow", "part"]).select(
         "list_id", "symbol", "as_of", "fast_ma", "slow_ma", "signal", "next_day_signal", "model_version",
     )

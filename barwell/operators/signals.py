@@ -219,7 +219,7 @@ def chronological_order(series: DataFrame) -> DataFrame:
     return series.select("symbol", "date", "close", F.row_number().over(w).cast("int").alias("seq"))
 
 
-def prefix_sums(series: DataFrame) -> DataFrame:
+def prefix_sums(series: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Running sums and counts of each series for windows of lengths known only per row.
 
     ``_pq``/``_pn`` are the exact running sum and count of quantized closes,
@@ -237,10 +237,11 @@ def prefix_sums(series: DataFrame) -> DataFrame:
         F.count(q).over(w).alias("_pn"),
         F.coalesce(F.sum(v.cast("decimal(38,18)")).over(w), F.lit(0).cast("decimal(38,18)")).alias("_pd"),
         F.count(v).over(w).alias("_pv"),
+        *carry,
     )
 
 
-def signals_for_lengths(series: DataFrame, targets: DataFrame) -> DataFrame:
+def signals_for_lengths(series: DataFrame, targets: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Signals of each series under per-target window lengths.
 
     ``targets`` has ``target`` (any key), ``symbol``, ``fast`` and ``slow``; a
@@ -248,9 +249,9 @@ def signals_for_lengths(series: DataFrame, targets: DataFrame) -> DataFrame:
     come from running sums: the value at row ``i`` minus the value at row
     ``i - n``, fetched with an equi-join on ``(symbol, seq)``, so no window
     frame needs a literal length. Output: ``target, symbol, as_of, fast_ma,
-    slow_ma, signal, next_day_signal, seq``.
+    slow_ma, signal, next_day_signal, seq`` and the series columns named by ``carry``.
     """
-    sums = prefix_sums(series)
+    sums = prefix_sums(series, carry)
     rows = sums.join(targets, "symbol")
 
     def lagged(prefix: str) -> DataFrame:
@@ -284,7 +285,7 @@ def signals_for_lengths(series: DataFrame, targets: DataFrame) -> DataFrame:
         "target", "symbol", F.col("date").alias("as_of"), "seq",
         F.when(fm > 0, fd.cast("double") / fm).alias("fast_ma"),
         F.when(sm > 0, sd.cast("double") / sm).alias("slow_ma"),
-        F.when(exceeds(fq, fn, sq, sn), BUY).otherwise(SELL).alias("signal"),
+        F.when(exceeds(fq, fn, sq, sn), BUY).otherwise(SELL).alias("signal"), *carry,
     )
     w = Window.partitionBy("target", "symbol").orderBy("as_of")
     return scored.withColumn(
