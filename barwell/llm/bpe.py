@@ -19,6 +19,7 @@ import ahocorasick
 import numpy as np
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from barwell.llm import texts
 
@@ -66,26 +67,45 @@ class Compatibility(dict):
         return fit
 
 
+class UnknownCharacter(Exception):
+    """A text holds a character that Python's Unicode tables do not have."""
+
+
 class WordEncoder:
     """Texts as ids of a vocabulary with word ends, read from its ``tokenizers`` file.
 
     The file must lower-case and split words by a pattern, as its normalizer and
-    pre-tokenizer say; strings of its added tokens in a text become those tokens.
+    pre-tokenizer say; strings of its added tokens in a text become those tokens. Python and
+    the ``tokenizers`` library know different versions of Unicode, so a text with a character
+    that is new to Python is split into words by the library.
     """
 
-    def __init__(self, file: dict):
+    def __init__(self, definition: str):
+        file, self.library = json.loads(definition), Tokenizer.from_str(definition)
         pattern = file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.pieces = regex.compile(pattern.replace(r"[^\s", f"[^{UNICODE_WHITE}")).findall
         self.special = {x["content"]: np.array([x["id"]], "<u4").tobytes() for x in file["added_tokens"]}
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.to_characters = dict(enumerate(byte_characters()))
         self.encoded = Encodings(self.encode_word)
-        self.chunks = Encodings(lambda chunk: b"".join(map(self.encoded.__getitem__, self.pieces(chunk))))
+        self.chunks = Encodings(self.encode_chunk)
 
     def encode_word(self, word: str) -> bytes:
         """The packed ids of one word."""
         raise NotImplementedError
 
+    def encode_chunk(self, chunk: str) -> bytes:
+        """The packed ids of a normalised stretch without white space."""
+        if not chunk.isprintable() and any(unicodedata.category(c) == "Cn" for c in chunk):
+            raise UnknownCharacter
+        return b"".join(map(self.encoded.__getitem__, self.pieces(chunk)))
+
+    def encode_by_library_words(self, part: str) -> bytes:
+        """The packed ids of a text that the library normalises and splits."""
+        part = self.library.normalizer.normalize_str(part)
+        spans = [span for _, span in self.library.pre_tokenizer.pre_tokenize_str(part)]
+        return b"".join([self.encoded[part[start:end]] for start, end in spans])
+
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
         parts = self.special_split(text) if "<" in text else [text]
@@ -95,10 +115,13 @@ class WordEncoder:
                 out.append(self.special[part])
             elif part:
                 # Each capital sigma alone becomes the usual small one, at a word's end too.
-                part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
+                plain = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
                 # No word crosses white space; four controls are white space to split() alone.
-                apart = [part] if any(map(part.__contains__, "\x1c\x1d\x1e\x1f")) else part.split()
-                out.extend(map(self.chunks.__getitem__, apart))
+                apart = [plain] if any(map(plain.__contains__, "\x1c\x1d\x1e\x1f")) else plain.split()
+                try:
+                    out.append(b"".join(map(self.chunks.__getitem__, apart)))
+                except UnknownCharacter:
+                    out.append(self.encode_by_library_words(part))
         return b"".join(out)
 
 
@@ -106,8 +129,8 @@ class WordBpe(WordEncoder):
     """An encoder that merges words by itself, and the decoder that belongs to it."""
 
     def __init__(self, definition: str):
+        super().__init__(definition)
         file = json.loads(definition)
-        super().__init__(file)
         model, suffix = file["model"], file["model"]["end_of_word_suffix"]
         vocabulary = model["vocab"]
 
@@ -178,7 +201,7 @@ class WordBpe(WordEncoder):
         longest, lengths, fits = [-1] * len(text), self.lengths, self.fits
         for end, token in self.automaton.iter(text):
             longest[end + 1 - lengths[token]] = token  # later ends are longer
-        tokens, given_up, at, before, token = [], (), 0, -1, longest[0]
+        tokens, given_up, at, before, token = [], set(), 0, -1, longest[0]
         while at < len(text):
             end = at + lengths[token]
             if fits[before, token] and end not in given_up:
@@ -188,7 +211,7 @@ class WordBpe(WordEncoder):
                 continue
             token = self.shorter[token]
             if token < 0:
-                given_up = {*given_up, at}
+                given_up.add(at)
                 token = tokens.pop()
                 before = tokens[-1] if tokens else -1
                 at -= lengths[token]

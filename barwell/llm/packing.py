@@ -11,7 +11,6 @@ monotone queue keeps at hand, so the work grows with the number of cuts.
 from __future__ import annotations
 
 import functools
-import json
 import zlib
 from collections import deque
 from collections.abc import Iterator
@@ -22,7 +21,6 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from barwell.llm import bpe, texts
 
@@ -87,8 +85,8 @@ class LibraryEncoder(bpe.WordEncoder):
     """An encoder that leaves the merging of each new word to the ``tokenizers`` library."""
 
     def __init__(self, definition: str):
-        super().__init__(json.loads(definition))
-        self.model = Tokenizer.from_str(definition).model
+        super().__init__(definition)
+        self.model = self.library.model
 
     def encode_word(self, word: str) -> bytes:
         text = word.encode().decode("latin-1").translate(self.to_characters)
