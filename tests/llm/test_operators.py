@@ -16,11 +16,12 @@ import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
 
+import numpy as np
 import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from barwell.llm import bpe, components, licenses, packing, privacy, quality, queries, repeats, secrets, simhash, sketches, toxicity
+from barwell.llm import bpe, components, license_texts, licenses, packing, privacy, quality, queries, repeats, secrets, simhash, sketches, toxicity
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -91,6 +92,26 @@ def test_random_words_are_merged_exactly():
         assert vocabulary.encode(text) == b"".join(x.to_bytes(4, "little") for x in library.encode(text, add_special_tokens=False).ids)
 
 
+def test_every_character_gives_the_tokens_of_the_library():
+    """Also characters that only newer versions of Unicode assign, in blocks and alone."""
+    library = Tokenizer.from_file(queries.tokenizer_path())
+    definition = bpe.definition(queries.tokenizer_path())
+    characters = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    blocks = [" ".join(f"a{c}B" for c in characters[i:i + 64]) for i in range(0, len(characters), 64)]
+    new = ["\u1c89", "\ua7cb", "\u088f", "\U0001e5d0", "\U000323b0"]
+    for text in [*blocks, *(f"Ab{c} cd{c}{c}1 <unk>\n{c}" for c in new)]:
+        ids = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert bpe.vocabulary(definition).encode(text) == ids
+        assert len(text) > 100 or packing.encoder(definition).encode(text) == ids
+
+
+def test_very_long_words():
+    library = Tokenizer.from_file(queries.tokenizer_path())
+    vocabulary = bpe.vocabulary(bpe.definition(queries.tokenizer_path()))
+    for word in ("ab" * 150_000, "".join(random.Random(2).choices("aeinrst", k=300_000))):
+        assert vocabulary.encode(word) == np.array(library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+
 def plain_repeats(rows, window=20):
     seen, out = set(), {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
@@ -326,7 +347,33 @@ def test_licences(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = by_id(licenses.find_licenses(docs))
     assert [found[i].n_licenses > 0 for i in range(7)] == [False, False, False, True, True, False, False]
-    assert found[3].licenses == "MIT notice@500:505" and found[3].coverage == 1.0
+    assert found[3].licenses == "MIT@500:505" and found[3].coverage == 1.0
+
+
+@pytest.mark.parametrize("notice,names", [
+    ("Released under the BSD License.", ["BSD"]),
+    ("This text is licensed under CC BY 4.0.", ["CC-BY-4.0"]),
+    ("Released under the GNU General Public License, version 2", ["GPL-2.0"]),
+    ("Licensed under the GNU Lesser General Public License, version 3", ["LGPL-3.0"]),
+    ("Licensed under the Mozilla Public License, Version 2.0", ["MPL-2.0"]),
+    ("Licensed under the terms of the MIT License. Licensed elsewhere too.", ["MIT"]),
+    ("Licensed under either of Apache License, Version 2.0 or MIT license at your option", ["Apache-2.0", "MIT"]),
+    ("Released under the General License", []),
+    ("Licensed under the Apache License, Version 1.1", []),
+])
+def test_notices_name_their_own_licence(notice, names):
+    scanner = licenses.Scanner(license_texts.templates(), licenses.MIN_COVERAGE)
+    assert [match[0] for match in scanner.matches(notice)] == names
+
+
+def test_every_licence_text_is_told_from_its_relatives():
+    """Each text stands between other words and lacks every fifteenth of its own that names nothing."""
+    scanner = licenses.Scanner(license_texts.templates(), licenses.MIN_COVERAGE)
+    for name, text in license_texts.TEXTS:
+        template = licenses.Template(name, text)
+        kept = [w for i, w in enumerate(template.words) if i % 15 != 7 or any(a <= i < b for a, b in template.names)]
+        found = scanner.matches(" ".join(["before", "it", *kept, "after", "it"]))
+        assert [(match[0], match[2], match[3]) for match in found] == [(name, 2, 2 + len(kept))]
 
 
 def longest_rise(values):
