@@ -170,29 +170,28 @@ class WordBpe(WordEncoder):
         self.characters = np.frombuffer(b"".join(rows), np.uint8)
         self.offsets = np.concatenate([[0], np.cumsum([len(x) for x in rows])])
 
-    def compatible(self, left: int, right: int, limit: int = 1 << 62) -> bool:
-        """Whether merging leaves the boundary between two tokens.
-
-        The merges that made them are undone from the latest on; the boundary falls
-        if the two tokens beside it at any time would have merged before that.
+    def beside(self, token: int, side: int, end: int) -> list[tuple[int, int]]:
+        """All tokens that stand at an edge (0 left, 1 right) of a token while it grows, each with the merge that ends it."""
+        found = [(token, end)]
+        while self.halves[token][side] != token:
+            token, end = self.halves[token][side], token
+            found.append((token, end))
+        return found
+
+    def compatible(self, left: int, right: int, end: int = 1 << 62) -> bool:
+        """Whether merging leaves the boundary between two tokens until the merge ``end``.
+
+        The boundary falls if two tokens that meet at it have a merge that comes before
+        both of their own ends. Of equal merges the leftmost comes first, so one at the
+        boundary goes before its right neighbour's and after its left neighbour's.
         """
-        while True:
-            if self.merged.get((left, right), limit) < limit:
-                return False
-            if left > right:
-                limit, left = left, self.halves[left][1]
-                if left != limit:
-                    continue
-                limit, right = right + 1, self.halves[right][0]
-                if right + 1 == limit:
-                    return True
-            else:
-                limit, right = right + 1, self.halves[right][0]
-                if right + 1 != limit:
-                    continue
-                limit, left = left, self.halves[left][1]
-                if left == limit:
-                    return True
+        rights = self.beside(right, 0, end)
+        for a, a_end in self.beside(left, 1, end):
+            for b, b_end in rights:
+                merge = self.merged.get((a, b))
+                if merge is not None and merge < a_end and merge <= b_end:
+                    return False
+        return True
 
     def encode_word(self, word: str) -> bytes:
         """The packed ids of one word."""
