@@ -21,7 +21,7 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from barwell.llm import bpe, components, license_texts, licenses, packing, privacy, quality, queries, repeats, secrets, simhash, sketches, toxicity
+from barwell.llm import bpe, components, license_texts, licenses, packing, privacy, quality, queries, repeats, secrets, simhash, sketches, texts, toxicity
 from tests.conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,8 +126,9 @@ def plain_repeats(rows, window=20):
     return out
 
 
-def test_repeated_passages_are_removed(docs, rows, stored, spark, monkeypatch):
-    monkeypatch.setattr(repeats, "SHARD_CHARACTERS", 4000)
+@pytest.mark.parametrize("shard_characters", [4000, 10**9], ids=["many shards", "one shard"])
+def test_repeated_passages_are_removed(docs, rows, stored, spark, monkeypatch, shard_characters):
+    monkeypatch.setattr(repeats, "SHARD_CHARACTERS", shard_characters)
     monkeypatch.setattr(repeats, "BUCKET_WINDOWS", 700)
     expected = plain_repeats(rows)
     found = by_id(repeats.remove_repeats(docs))
@@ -138,6 +139,17 @@ def test_repeated_passages_are_removed(docs, rows, stored, spark, monkeypatch):
     assert {i: (r.n_removed, r.kept_sha256) for i, r in found.items()} == {i: (n, digest(kept)) for i, (_, n, kept) in expected.items()}
 
 
+def test_recurring_phrases_are_located():
+    passage = [f"p{i}" for i in range(20)]
+    found = [" ".join(x) for x in ([f"a{i}" for i in range(30)] + passage, passage + ["end"], [f"b{i}" for i in range(40)])]
+    hashes = [texts.word_hashes(texts.words(x)) for x in found]
+    other = texts.window_hashes(hashes[2], 5)[repeats.chosen_phrases(hashes[2], 20, 5)][:1]
+    locator = repeats.Locator(hashes, 20, 5, other)
+    (first, first_elsewhere), (second, _), (third, third_elsewhere) = map(locator.starts, hashes)
+    assert (first - 30).tolist() == second.tolist() and len(second) == 1 and not first_elsewhere.any()
+    assert len(third) == 1 and third_elsewhere.all()
+
+
 def plain_fingerprint(text, shingle=3):
     words = WORD.findall("".join(c.lower() if "A" <= c <= "Z" else c for c in text or ""))
     shingles = [" ".join(words[i:i + shingle]) for i in range(len(words) - shingle + 1)] or ([" ".join(words)] if words else [])
