@@ -25,18 +25,17 @@ def sketch(text: Column, shingle: int = SHINGLE) -> Column:
     """
     def hashes(found: Column) -> Column:
         last = F.greatest(F.size(found) - shingle, F.lit(0))
-        at = lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(shingle)])
+        at = lambda i: F.shiftrightunsigned(F.xxhash64(*[F.get(found, i + k) for k in range(shingle)]), 32)
         return F.when(F.size(found) > 0, F.transform(F.sequence(F.lit(0), last), at)).otherwise(F.array().cast("array<long>"))
 
-    def low(found: Column) -> Column:
-        kept = F.filter(found, lambda h: F.shiftrightunsigned(h, 64 - KEPT_BITS) == 0)
-        # In signed order the lowest unsigned hash is the lowest after its top bit is turned.
-        lowest = F.array_min(F.transform(found, lambda h: h.bitwiseXOR(F.lit(-(1 << 63)))))
-        return F.when(F.size(kept) > 0, kept).when(F.size(found) > 0, F.array(lowest.bitwiseXOR(F.lit(-(1 << 63))))).otherwise(kept)
-
     words = F.filter(F.split(text, f"[{texts.WHITE}]+"), lambda w: w != "")
-    found = once(words, lambda w: once(hashes(w), low))
-    return F.array_sort(F.array_distinct(F.transform(found, lambda h: F.shiftrightunsigned(h, 32 - KEPT_BITS).bitwiseAND(F.lit(0xFFFFFFFF)))))
+    return F.array_sort(F.array_distinct(once(words, lambda w: once(hashes(w), low))))
+
+
+def low(found: Column) -> Column:
+    """The hashes below the kept fraction, or the lowest where none is."""
+    kept = F.filter(found, lambda h: h < 1 << (32 - KEPT_BITS))
+    return F.when(F.size(kept) > 0, kept).when(F.size(found) > 0, F.array(F.array_min(found))).otherwise(kept)
 
 
 def once(value: Column, then) -> Column:
@@ -57,7 +56,7 @@ def likeness(left: Column, right: Column) -> Column:
 
 def merged(sketches: Column) -> Column:
     """The sketch of several texts taken together, from an array of theirs."""
-    return F.array_sort(F.array_distinct(F.flatten(sketches)))
+    return F.array_sort(F.array_distinct(once(F.flatten(sketches), low)))
 
 
 def range_bounds(docs: DataFrame, parts: int) -> list[int]:
@@ -90,6 +89,7 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     The last is followed by the first. Documents are dealt by ranges of ids, and the
     first of each range also goes to the range before, so texts are moved once and no
     task sees them all. Rows with equal ids follow each other in the order of their texts.
+    Documents without an id come after all others; where none has an id, each stands beside itself.
     """
     plain = texts.id_and_text(docs)
     bounds = range_bounds(plain, parts or 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -98,11 +98,11 @@ def with_next(docs: DataFrame, parts: int | None = None) -> DataFrame:
     part = F.col("part")
     before = F.when(part == 0, len(bounds) - 1).otherwise(part - 1)
     places = F.array(F.struct(part, F.lit(False).alias("guest")), F.struct(before.alias("part"), F.lit(True).alias("guest")))
-    dealt = plain.withColumn("part", range_of(F.col("doc_id"), bounds))
+    dealt = plain.withColumn("part", range_of(F.coalesce("doc_id", F.lit(bounds[-1])), bounds))
     dealt = dealt.withColumn("low", bound_of(part, bounds) == F.col("doc_id"))
     dealt = dealt.select("doc_id", "text", F.explode(F.when(F.col("low"), places).otherwise(F.slice(places, 1, 1))).alias("place"))
     dealt = dealt.select("doc_id", "text", "place.*").repartition("part").withColumn("kept", sketch(F.col("text")))
-    order = Window.partitionBy("part").orderBy("guest", "doc_id", "text")
+    order = Window.partitionBy("part").orderBy("guest", F.asc_nulls_last("doc_id"), "text")
     beside = dealt.select("*", F.lead("text").over(order).alias("next_text"), F.lead("kept").over(order).alias("next_kept"))
     return beside.where(~F.col("guest")).drop("part", "guest")
 

@@ -19,6 +19,7 @@ from pathlib import Path
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from barwell.llm import bpe, components, license_texts, licenses, packing, privacy, quality, queries, repeats, secrets, simhash, sketches, texts, toxicity
@@ -332,6 +333,33 @@ def test_one_text_with_very_many_addresses(spark):
     assert {r.doc_id: r.n_email for r in found} == {1: 10_000, 2: 0}
 
 
+def plain_sketch(*found):
+    """The lowest eighth of the hashes of all five-word shingles of some texts, or the lowest hash."""
+    hashes = set()
+    for text in found:
+        words = WORD.findall(text or "")
+        for i in range(max(len(words) - 4, min(len(words), 1))):
+            value = 42
+            for word in words[i:i + 5]:
+                value = xxhash.xxh64_intdigest(word.encode(), value)
+            hashes.add(value >> 32)
+    return sorted(h for h in hashes if h < 2**29) or sorted(hashes)[:1]
+
+
+def test_sketches_and_their_union(docs, rows):
+    found = by_id(docs.select("doc_id", sketches.sketch(F.coalesce("text", F.lit(""))).alias("kept")))
+    assert {i: r.kept for i, r in found.items()} == {i: plain_sketch(text) for i, text in rows}
+    short, long = "a short text", " ".join(f"w{i}" for i in range(200))
+    both = docs.limit(1).select(*[sketches.merged(F.array(*[sketches.sketch(F.lit(x)) for x in some])).alias(name) for name, some in (
+        ("mixed", (short, long)), ("brief", (short, "another one")), ("blank", ("", " ")))]).first()
+    assert both.asDict() == {"mixed": plain_sketch(short, long), "brief": plain_sketch(short, "another one"), "blank": []}
+
+
+def test_documents_without_an_id_come_last(spark):
+    docs = spark.createDataFrame([(None, "gamma"), (5, "beta"), (2, "alpha"), (None, "delta")], "doc_id long, text string")
+    assert {r.text: r.next_text for r in sketches.with_next(docs).collect()} == {"alpha": "beta", "beta": "delta", "delta": "gamma", "gamma": "alpha"}
+
+
 def test_fingerprints_of_edited_texts(docs, rows, stored, spark):
     for frame, source in ((sketches.edit_report(docs), rows), (queries.fingerprint_edits(spark, data_dir("sf0.001")), stored)):
         source = sorted((i, t or "") for i, t in source)
