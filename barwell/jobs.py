@@ -541,6 +541,11 @@ def gap_backfill_plan(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def suspect_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored bars with prices that can hardly be right, and why."""
+    return audits.suspect_bars(_series(spark, root))
+
+
 def _traded_series(spark: SparkSession, root: str) -> DataFrame:
     return signals.price_series(tables.price_bars(spark, root), ("adj_close", "open", "high", "low", "volume"))
 

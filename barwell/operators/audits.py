@@ -13,6 +13,8 @@ MODEL_VERSION = r"^ma_([0-9]+)_([0-9]+)_v1\z"
 LONGEST_WINDOW = 10 ** 9  # a longer one holds the same rows
 FAST_LENGTHS = (5, 10, 20, 50)
 SLOW_LENGTHS = (30, 50, 100, 200)
+SPIKE = 0.3  # by how much a close must leave both neighbours
+CALM = 0.1  # by how much these may differ
 
 
 def window_length(model_version: Column, part: int) -> Column:
@@ -103,6 +105,42 @@ def tradable(price: Column) -> Column:
     return F.coalesce((price > 0) & ~F.isnan(price) & (price < float("inf")), F.lit(False))
 
 
+def suspect_bars(series: DataFrame, spike: float = SPIKE, calm: float = CALM) -> DataFrame:
+    """Stored bars with prices that can hardly be right, to be looked up and backfilled.
+
+    ``reasons`` lists, joined by commas: ``not_positive``, a price of 0 or less;
+    ``outside_range``, an open or close outside the day's low and high, or a low above the
+    high; ``spike``, a close that leaves the closes before and after it in the same direction
+    by more than ``spike``, while these differ by ``calm`` at most. Missing prices are no
+    reason, and closes that are missing or not positive are no neighbours.
+    """
+    prices = {name: F.when(~F.isnan(name), F.col(name)) for name in ("open", "high", "low", "close")}
+    bars = series.select("symbol", "date", *[price.alias(name) for name, price in prices.items()])
+    bars = bars.withColumn("usable", tradable(F.col("close")))
+    steps = Window.partitionBy("symbol", "usable").orderBy("date")
+    bars = bars.select("*", *[
+        F.when(F.col("usable"), beside("close").over(steps)).alias(name)
+        for name, beside in (("previous_close", F.lag), ("next_close", F.lead))
+    ])
+    close, low, high = F.col("close"), F.col("low"), F.col("high")
+    neighbours = F.col("previous_close"), F.col("next_close")
+    tests = {
+        "not_positive": [F.col(name) <= 0 for name in prices],
+        "outside_range": [low > high, *[test for name in ("open", "close") for test in (F.col(name) > high, F.col(name) < low)]],
+        "spike": [
+            (F.abs(neighbours[1] / neighbours[0] - 1) <= calm)
+            & ((close > F.greatest(*neighbours) * (1 + spike)) | (close < F.least(*neighbours) * (1 - spike)))
+        ],
+    }
+    reasons = F.concat_ws(",", *[
+        F.when(F.array_contains(F.array(*[F.coalesce(test, F.lit(False)) for test in found]), True), reason)
+        for reason, found in tests.items()
+    ])
+    return bars.select(
+        "symbol", "date", "open", "high", "low", "close", "previous_close", "next_close", reasons.alias("reasons")
+    ).where(F.col("reasons") != "")
+
+
 def window_backtest(series: DataFrame, fasts: tuple[int, ...] = FAST_LENGTHS,
                     slows: tuple[int, ...] = SLOW_LENGTHS) -> DataFrame:
     """Growth from holding a symbol only while its signal is BUY, for every pair of window lengths.

@@ -317,7 +317,27 @@ SELECT k.symbol, k.fast, k.slow, count(gain) AS steps, count(gain) FILTER (held)
   coalesce(product(gain) FILTER (held), 1) AS strategy_growth, coalesce(product(gain), 1) AS hold_growth
 FROM (SELECT DISTINCT symbol, fast, slow FROM series, pairs) k LEFT JOIN steps USING (symbol, fast, slow) GROUP BY ALL"""
 
+SUSPECT_BARS = f"""WITH {SERIES_CTE},
+bars AS (
+  SELECT symbol, date, {', '.join(f"{_REAL.format(c=c)} AS {c}" for c in ('open', 'high', 'low', 'close'))} FROM series
+),
+beside AS (
+  SELECT symbol, date, lag(close) OVER w AS previous_close, lead(close) OVER w AS next_close
+  FROM bars WHERE close > 0 AND isfinite(close) WINDOW w AS (PARTITION BY symbol ORDER BY date)
+),
+judged AS (
+  SELECT *, concat_ws(',',
+    CASE WHEN open <= 0 OR high <= 0 OR low <= 0 OR close <= 0 THEN 'not_positive' END,
+    CASE WHEN low > high OR open NOT BETWEEN low AND high OR close NOT BETWEEN low AND high THEN 'outside_range' END,
+    CASE WHEN abs(next_close / previous_close - 1) <= 0.1::DOUBLE AND (
+      (close > previous_close * 1.3::DOUBLE AND close > next_close * 1.3::DOUBLE)
+      OR (close < previous_close * 0.7::DOUBLE AND close < next_close * 0.7::DOUBLE)) THEN 'spike' END) AS reasons
+  FROM bars LEFT JOIN beside USING (symbol, date)
+)
+SELECT symbol, date, open, high, low, close, previous_close, next_close, reasons FROM judged WHERE reasons <> ''"""
+
 BY_JOB = {
+    "suspect_bars": SUSPECT_BARS,
     "stored_signal_audit": STORED_SIGNAL_AUDIT,
     "window_backtest": WINDOW_BACKTEST,
     "ma_predictions": MA_PREDICTIONS,

@@ -38,6 +38,23 @@ def test_gaps_are_the_days_on_which_most_symbols_traded(spark):
     }
 
 
+def test_suspect_bars_name_their_reasons(spark):
+    nan, high = float("nan"), 1000.0
+    closes = {"AAAA": [10.0, 10.5, 14.0, nan, 10.2, 6.9, 10.0], "BBBB": [10.0, 20.0, 20.0], "CCCC": [5.0, 0.0, 5.0]}
+    bars = [(s, day(n), c, high, 0.1, c) for s, row in closes.items() for n, c in enumerate(row)]
+    bars += [("DDDD", day(0), 4.0, 3.0, 2.0, 2.5), ("DDDD", day(1), None, 2.0, 3.0, None), ("DDDD", day(2), None, None, 2.0, 2.5)]
+    series = spark.createDataFrame(bars, "symbol string, date date, open double, high double, low double, close double")
+    found = {(r.symbol, r.date): (r.previous_close, r.next_close, r.reasons) for r in audits.suspect_bars(series).collect()}
+    # The doubled price of BBBB stays, as after a merger of shares, and is no spike.
+    assert found == {
+        ("AAAA", day(2)): (10.5, 10.2, "spike"),
+        ("AAAA", day(5)): (10.2, 10.0, "spike"),
+        ("CCCC", day(1)): (None, None, "not_positive,outside_range"),
+        ("DDDD", day(0)): (None, 2.5, "outside_range"),
+        ("DDDD", day(1)): (None, None, "outside_range"),
+    }
+
+
 def test_gap_plan_reads_whole_tables(spark):
     for folder in ("odd", "sf0.001"):
         rows = jobs.gap_backfill_plan(spark, data_dir(folder)).collect()
