@@ -96,7 +96,7 @@ def windows(text: str) -> list[np.ndarray]:
 
 
 def train(examples: list[tuple[str, int]], seed: int = 7) -> Model:
-    """A model of (text, label) examples; without both labels, one that scores every text alike.
+    """A model of (text, label) examples; with fewer than five of either label, one that scores every text alike.
 
     A fifth of the examples is kept from the embeddings and fits the two numbers
     that turn a document's mark into its probability.
