@@ -105,7 +105,8 @@ def predictions_around(series: DataFrame, changed: DataFrame, fast: int, slow: i
 
     The change flags join the series on its key, and the signal windows and
     the per-symbol span of changes share one partitioning by symbol, so the
-    series is shuffled once. Rows run from one before the first changed row
+    series is shuffled once. Rows that no window or label of that span reads are
+    left out before anything is scored. Rows run from one before the first changed row
     to ``max(fast, slow) - 1`` after the last, as in ``affected_rows``. Without
     ``whole_span``, rows between changes that no change reaches are left out.
     """
@@ -116,14 +117,20 @@ def predictions_around(series: DataFrame, changed: DataFrame, fast: int, slow: i
     flagged = series.join(
         changed.select("symbol", "date").distinct().withColumn("_changed", F.lit(True)), ["symbol", "date"], "left"
     )
-    scored = signals.with_signals(flagged, fast, slow)
-    near = Window.partitionBy("symbol")
+    whole = Window.partitionBy("symbol")
+    ordered = whole.orderBy("date")
+
+    def with_span(rows: DataFrame, frame: Window) -> DataFrame:
+        place = F.when(F.col("_changed"), F.col("_place"))
+        return rows.withColumns({"_lo": F.min(place).over(frame), "_hi": F.max(place).over(frame)})
+
+    placed = with_span(flagged.withColumn("_place", F.row_number().over(ordered)), whole)
+    read = placed.where(F.col("_place").between(F.col("_lo") - reach, F.col("_hi") + reach))
+    scored = signals.with_signals(read, fast, slow)
     if not whole_span:
-        near = near.orderBy("date").rowsBetween(1 - reach, 1)
-    lo = F.min(F.when(F.col("_changed"), F.col("seq"))).over(near)
-    hi = F.max(F.when(F.col("_changed"), F.col("seq"))).over(near)
-    spanned = scored.withColumn("_lo", lo).withColumn("_hi", hi).where(
-        F.col("_lo").isNotNull() & F.col("seq").between(F.col("_lo") - 1, F.col("_hi") + reach - 1)
+        scored = with_span(scored, ordered.rowsBetween(1 - reach, 1))
+    spanned = scored.where(
+        F.col("_lo").isNotNull() & F.col("_place").between(F.col("_lo") - 1, F.col("_hi") + reach - 1)
     )
     return signals.conform_predictions(
         spanned.withColumnRenamed("date", "as_of")

@@ -98,25 +98,34 @@ def with_signals(series: DataFrame, fast: int = 20, slow: int = 50, key: str | l
     and one sort serve every window here.
     ``next_day_signal`` is the next row's signal; the last row takes its own,
     except in a one-row series, where it is null.
+
+    The exact sums of a window are differences of running sums, so a row costs the
+    same under any length. Means of doubles are taken over each window anew, as
+    differences would change their last bits.
     """
     check_lengths(fast, slow)
     w = _by_symbol(key, order)
-    fast_frame = w.rowsBetween(1 - int(fast), 0)
-    slow_frame = w.rowsBetween(1 - int(slow), 0)
-    q = quantized(F.col("close"))
-    v = _mean_input(F.col("close"))
-    staged = series.select(
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
+    # Closes are converted once per row here, not once per window that holds them.
+    inputs = series.select("*", quantized(F.col("close")).alias("_q"), _mean_input(F.col("close")).alias("_v"))
+    staged = inputs.select(
         "*",
         F.row_number().over(w).alias("seq"),
-        F.avg(v).over(fast_frame).alias("fast_ma"),
-        F.avg(v).over(slow_frame).alias("slow_ma"),
-        F.sum(q).over(fast_frame).alias("_fs"),
-        F.count(q).over(fast_frame).alias("_fn"),
-        F.sum(q).over(slow_frame).alias("_ss"),
-        F.count(q).over(slow_frame).alias("_sn"),
+        F.avg("_v").over(w.rowsBetween(1 - int(fast), 0)).alias("fast_ma"),
+        F.avg("_v").over(w.rowsBetween(1 - int(slow), 0)).alias("slow_ma"),
+        F.coalesce(F.sum("_q").over(so_far), F.lit(0).cast("decimal(38,0)")).alias("_sum"),
+        F.count("_q").over(so_far).alias("_n"),
+    )
+
+    def within(running: str, length: int) -> Column:
+        return F.col(running) - F.coalesce(F.lag(running, int(length)).over(w), F.lit(0))
+
+    staged = staged.select(
+        "*", within("_sum", fast).alias("_fs"), within("_n", fast).alias("_fn"),
+        within("_sum", slow).alias("_ss"), within("_n", slow).alias("_sn"),
     )
     signal = F.when(exceeds(F.col("_fs"), F.col("_fn"), F.col("_ss"), F.col("_sn")), BUY).otherwise(SELL)
-    staged = staged.withColumn("signal", signal).drop("_fs", "_fn", "_ss", "_sn")
+    staged = staged.withColumn("signal", signal).drop("_q", "_v", "_sum", "_n", "_fs", "_fn", "_ss", "_sn")
     next_signal = F.coalesce(
         F.lead("signal").over(w), F.when(F.col("seq") > 1, F.col("signal"))
     )

@@ -57,6 +57,10 @@ def payload_stream(spark: SparkSession, source: str, files_per_trigger: int | No
     return reader.parquet(source)
 
 
+def batch_name(batch_id: int) -> str:
+    return f"batch-{int(batch_id):012d}"
+
+
 def symbol_bucket(symbol) -> F.Column:
     """Hash bucket of a normalised symbol."""
     return F.pmod(F.xxhash64(symbol), F.lit(STATE_BUCKETS)).cast("int")
@@ -124,9 +128,14 @@ class LandedBars:
         """Bars of all landed fetches that may win their date, as ``pages.latest_bars`` takes them."""
         return surviving(self.rows(touched))
 
+    def symbols_of(self, batch_id: int) -> DataFrame:
+        """The symbols for which a batch brought candidates; no others can change."""
+        folder = f"{self.path}/{PART}={batch_name(batch_id)}"
+        return self.spark.read.schema(CANDIDATES).option("basePath", self.path).parquet(folder).select("symbol").distinct()
+
     def add(self, parsed: DataFrame, batch_id: int) -> None:
         """Keep the candidates of a batch; the same batch again replaces them."""
-        self._write(candidates(parsed), f"batch-{int(batch_id):012d}")
+        self._write(candidates(parsed), batch_name(batch_id))
         if (int(batch_id) + 1) % self.fold_every == 0:
             self._write(winners(self.rows()), f"all-{int(batch_id):012d}")
 

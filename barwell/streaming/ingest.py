@@ -10,8 +10,8 @@ replays of the same batch.
   (``barwell.streaming.bars``), then, for the symbols the batch touched, re-chooses
   the provider over their bars from the default start to today and rebuilds those
   symbols' prices and predictions from the base tables. Late and revised bars
-  therefore replace stored ones, and a stop between the price and the
-  prediction write is finished by the replay.
+  therefore replace stored ones. After a stop between the price and the
+  prediction write, the replay of the batch goes on with its predictions.
 * ``LandingReport`` appends each batch's classified responses to a state
   table and recomputes the daily counts of the landing days it touched.
 """
@@ -25,7 +25,7 @@ from barwell import schemas, session
 from barwell.functions import dates, symbols
 from barwell.operators import merge, payloads as landing, planning, signals
 from barwell.plans import runs
-from barwell.plans.store import Store, exists, stage
+from barwell.plans.store import Store, exists, mark, stage
 from barwell.sources import feeds, tables
 from barwell.streaming.bars import LandedBars, landed_files, payload_stream
 
@@ -77,10 +77,9 @@ class PriceIngest:
     # Steps of one micro-batch, in order.
     def write_state(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Add the batch's bars to those landed before; returns touched symbols."""
-        parsed = feeds.parse_payloads(batch)
-        self.landed.add(parsed, batch_id)
+        self.landed.add(feeds.parse_payloads(batch), batch_id)
         universe = planning.symbol_universe(self.watchlists).select("symbol")
-        touched = parsed.select("symbol").distinct().join(universe, "symbol")
+        touched = self.landed.symbols_of(batch_id).join(universe, "symbol")
         return stage(self.spark, touched, f"{self.work_dir}/batches/{batch_id}/touched", "symbol string")
 
     def chosen(self, touched: DataFrame) -> DataFrame:
@@ -97,7 +96,8 @@ class PriceIngest:
         batch = merge.conform_prices(chosen.withColumn("_as_of", as_of), F.col("_as_of"))
         frozen = stage(self.spark, batch, f"{self.work_dir}/batches/{batch_id}/prices", schemas.PRICES)
         merge.check_batch(frozen, "date")
-        rebuilt = merge.upsert(runs.of_symbols(self.base.prices.read(), touched), frozen, "date")
+        merged = merge.upsert(runs.of_symbols(self.base.prices.read(), touched), frozen, "date")
+        rebuilt = stage(self.spark, merged, f"{self.work_dir}/batches/{batch_id}/rebuilt", schemas.PRICES)
         current = runs.of_symbols(self.store.prices.read(), touched)
         self.store.prices.replace_rows(current, rebuilt, f"{self.work_dir}/batches/{batch_id}/prices-staging")
         return frozen
@@ -127,8 +127,20 @@ class PriceIngest:
         self.store.predictions.replace_rows(current, rows, f"{self.work_dir}/batches/{batch_id}/predictions-staging")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self.write_state(batch, batch_id)
-        frozen = self.write_prices(touched, batch_id)
+        """Merge one micro-batch; one that was stopped after its price write only lacks its predictions.
+
+        The sign of a finished price write lies in the checkpoint, which also fixes the
+        files of each batch. Without the checkpoint a batch is processed in full.
+        """
+        written = f"{self.checkpoint}/prices-written/{batch_id}"
+        if exists(self.spark, written):
+            staged = f"{self.work_dir}/batches/{batch_id}"
+            touched = self.spark.read.schema("symbol string").parquet(f"{staged}/touched")
+            frozen = self.spark.read.schema(schemas.PRICES).parquet(f"{staged}/prices")
+        else:
+            touched = self.write_state(batch, batch_id)
+            frozen = self.write_prices(touched, batch_id)
+            mark(self.spark, written)
         self.write_predictions(touched, frozen, batch_id)
 
     def run(self, source: str, files_per_trigger: int | None = None) -> None:
